@@ -113,3 +113,21 @@ def reading_quarantine(readings: DataFrame) -> DataFrame:
     return (readings.filter(any_bad)
             .select("seq", F.explode(problems).alias("p"))
             .select("seq", "p.problem", "p.value"))
+
+
+def redelivered_readings(readings_df: DataFrame) -> DataFrame:
+    """Readings received more than once: same id and same 23 fields.
+
+    One row per repeated reading with its copies, the first arrival number
+    and the first and last arrival time.  Grouping on the full record
+    spreads even the busiest shipment over its distinct readings.
+    """
+    from parcelscope.schemas import READING_FIELDS
+
+    return (readings_df.groupBy(*READING_FIELDS)
+            .agg(F.count(F.lit(1)).alias("n_copies"), F.min("seq").alias("first_seq"),
+                 F.min("arrival_ts").alias("first_arrival_ts"),
+                 F.max("arrival_ts").alias("last_arrival_ts"))
+            .filter(F.col("n_copies") > 1)
+            .select("id", "type", "shipment_number", "n_copies", "first_seq",
+                    "first_arrival_ts", "last_arrival_ts"))

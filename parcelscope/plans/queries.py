@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.operators import alerts, counts, lines, locations, patterns, readings, windows
+from parcelscope.operators import alerts, counts, lines, locations, orders, patterns, readings, windows
 from parcelscope.session import new_work_folder
 from parcelscope.sources.feed import read_table
 from parcelscope.sources.textlines import read_text_lines, write_text_lines
@@ -97,6 +97,16 @@ def altitude_lines(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
+def redelivered_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings received more than once, with copies and arrival span."""
+    return readings.redelivered_readings(_telemetry(spark, folder))
+
+
+def current_order_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest status of every order id in the order export."""
+    return orders.current_order_status(read_table(spark, folder, "shipment_orders"))
+
+
 # --- counts --------------------------------------------------------------
 
 def missing_provider_count(spark: SparkSession, folder: str) -> DataFrame:
