@@ -255,10 +255,16 @@ def damaged_parcel_orders(spark: SparkSession, folder: str) -> DataFrame:
                                         drop_alert_counts(spark, folder))
 
 
+def _stored_summary(spark, folder):
+    # Both sides of the pattern join read the summaries; storing them once in
+    # the shared checkpoint folder spares a second scan of the readings.
+    return _summary(spark, folder).checkpoint(eager=True)
+
+
 def flight_pattern(spark: SparkSession, folder: str) -> DataFrame:
     """High-speed windows followed within 20 s by high-altitude windows,
     across all shipments."""
-    return patterns.flight_pattern(_summary(spark, folder))
+    return patterns.flight_pattern(_stored_summary(spark, folder))
 
 
 def flight_warnings(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,11 +274,11 @@ def flight_warnings(spark: SparkSession, folder: str) -> DataFrame:
 
 def flight_pattern_per_shipment(spark: SparkSession, folder: str) -> DataFrame:
     """Flight pattern within each shipment, with the warning message."""
-    pairs = patterns.flight_pattern(_summary(spark, folder), per_shipment=True)
+    pairs = patterns.flight_pattern(_stored_summary(spark, folder), per_shipment=True)
     return alerts.per_shipment_warnings(pairs)
 
 
 def flight_warning_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Real flight warnings per shipment with the earliest second window end."""
-    pairs = patterns.flight_pattern(_summary(spark, folder), per_shipment=True)
+    pairs = patterns.flight_pattern(_stored_summary(spark, folder), per_shipment=True)
     return alerts.flight_warning_counts(pairs)

@@ -27,9 +27,21 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def tune(spark: SparkSession) -> SparkSession:
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def tune(spark: SparkSession, rocksdb_state: bool = True) -> SparkSession:
     """Turn on the runtime settings the jobs rely on (adaptive execution,
-    skew-join splitting, UTC session time)."""
+    skew-join splitting, UTC session time).
+
+    With ``rocksdb_state`` new streaming queries keep their state in RocksDB
+    with changelog checkpoints, so window and join state can outgrow
+    executor memory; an existing checkpoint keeps the store it began with.
+    """
+    if rocksdb_state:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
+                       "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

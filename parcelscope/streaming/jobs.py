@@ -117,33 +117,49 @@ def speed_summary_job(spark: SparkSession, feed_path: str, sink: str, checkpoint
     return [append_to(summaries.select(*SUMMARY_COLUMNS), sink, checkpoint, trigger)]
 
 
+SUMMARY_SCHEMA = ("shipment_number string, window_start timestamp, window_end timestamp, "
+                  "last_altitude double, last_speed double, speed_sum double, n bigint, "
+                  "avg_speed double")
+
+
 def flight_monitor_job(spark: SparkSession, feed_path: str, summary_sink: str,
                        warning_sink: str, checkpoint_root: str, on_error: str = "fail",
                        per_shipment: bool = False,
                        trigger: Mapping | None = None) -> list[StreamingQuery]:
     """Window summaries to one sink, flight warnings to another.
 
-    By default the pattern pairs windows across all shipments, labelling
-    pairs of two shipments as false alarms; ``per_shipment`` keeps only real
-    warnings and scales with the number of shipments.
+    Two hops: the first query appends each closed window summary once; the
+    second streams those summaries from the summary sink (through its
+    commit log, so it sees each summary exactly once) and appends the
+    warnings.  Each window is thus aggregated once, and either hop can be
+    restarted on its own.  By default the pattern pairs windows across all
+    shipments, labelling pairs of two shipments as false alarms;
+    ``per_shipment`` keeps only real warnings and scales with the number of
+    shipments.  With an ``availableNow`` trigger the hops run one after the
+    other.
     """
     parsed = parsed_feed(spark, feed_path, on_error)
-    summaries = speed_summaries(parsed, on_error)
-    return [
-        append_to(summaries.select(*SUMMARY_COLUMNS), summary_sink,
-                  f"{checkpoint_root}/summaries", trigger),
-        append_to(flight_warning_stream(summaries, per_shipment), warning_sink,
-                  f"{checkpoint_root}/warnings", trigger),
-    ]
-
-
-def flight_warnings_per_shipment_job(spark: SparkSession, feed_path: str, sink: str,
-                                     checkpoint: str, on_error: str = "fail",
+    summaries = speed_summaries(parsed, on_error).select(*SUMMARY_COLUMNS)
+    first = append_to(summaries, summary_sink, f"{checkpoint_root}/summaries", trigger)
+    if (trigger or {}).get("availableNow"):
+        first.awaitTermination()
+        if first.exception() is not None:
+            raise first.exception()
+    closed = (spark.readStream.schema(SUMMARY_SCHEMA).parquet(summary_sink)
+              .withWatermark("window_end", ARRIVAL_LATENESS))
+    pairs = patterns.flight_pattern(closed, per_shipment=per_shipment)
+    warnings = alerts.per_shipment_warnings(pairs) if per_shipment else alerts.flight_warnings(pairs)
+    second = append_to(warnings, warning_sink, f"{checkpoint_root}/warnings", trigger)
+    return [first, second]
+
+
+def flight_warnings_per_shipment_job(spark: SparkSession, feed_path: str, summary_sink: str,
+                                     sink: str, checkpoint_root: str, on_error: str = "fail",
                                      trigger: Mapping | None = None) -> list[StreamingQuery]:
-    """Append real flight warnings found within each shipment."""
-    summaries = speed_summaries(parsed_feed(spark, feed_path, on_error), on_error)
-    return [append_to(flight_warning_stream(summaries, per_shipment=True), sink, checkpoint,
-                      trigger)]
+    """Append real flight warnings found within each shipment (two hops, as
+    :func:`flight_monitor_job`)."""
+    return flight_monitor_job(spark, feed_path, summary_sink, sink, checkpoint_root, on_error,
+                              per_shipment=True, trigger=trigger)
 
 
 def event_time_top_speed_job(spark: SparkSession, feed_path: str, sink: str, checkpoint: str,
