@@ -170,8 +170,14 @@ def approx_shipments(pairs: DataFrame, rsd: float = 0.01) -> DataFrame:
 
     A HyperLogLog++ sketch per location; ``rsd`` is the relative standard
     deviation (0.01 keeps the error within 5 % with overwhelming odds).
+    Pairs are first reduced to distinct (location, shipment) on the map
+    side -- the busiest cell collapses to its distinct shipments -- and
+    then placed by location, so each location builds exactly one sketch
+    instead of one per partition.
     """
-    return pairs.groupBy("doc_id").agg(
+    seen = (pairs.select("doc_id", "event_shipment_number").distinct()
+            .repartition("doc_id"))
+    return seen.groupBy("doc_id").agg(
         F.approx_count_distinct("event_shipment_number", rsd).alias("approx_shipments"))
 
 

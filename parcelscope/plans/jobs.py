@@ -61,9 +61,10 @@ def event_profile_job(spark: SparkSession, readings_path: str, output_path: str)
     count to ``<output>/missing_provider``.
     """
     readings = read_delimited(spark, readings_path, READING_EXPORT_SCHEMA).select("type", "provider")
+    # One row per distinct type: small enough to keep for the two outputs.
     per_type = readings.groupBy("type").agg(
         F.count(F.lit(1)).alias("n_events"),
-        F.count_if(is_missing_marker("provider")).alias("_missing"))
+        F.count_if(is_missing_marker("provider")).alias("_missing")).cache()
     counts = per_type.select("type", "n_events")
     missing = per_type.agg(F.coalesce(F.sum("_missing"), F.lit(0)).cast("long").alias("n_missing"))
     write_text_lines(counts, f"{output_path}/event_types", sep=",")
