@@ -109,6 +109,11 @@ def current_order_status(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- counts --------------------------------------------------------------
 
+def orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per exact status text, over the order table."""
+    return counts.order_status_counts(read_table(spark, folder, "shipment_orders"))
+
+
 def missing_provider_count(spark: SparkSession, folder: str) -> DataFrame:
     """One row: readings whose provider holds a missing-value marker."""
     return counts.missing_provider_count(_telemetry(spark, folder))
