@@ -99,16 +99,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                       max_bytes: int = BROADCAST_MAX_BYTES) -> tuple[DataFrame, bool]:
     """Mark ``df`` for broadcast only if a measured size check allows it.
 
-    The check reads at most ``max_rows + 1`` rows and sums their text size,
-    so it stays cheap even when the side turns out to be large.  Streaming
-    DataFrames are never broadcast by this helper.
+    The check is one distributed aggregate -- row count and text bytes,
+    combined per partition -- so no task gathers the rows themselves.  Above
+    either bound the side stays a normal join input and Spark shuffles it.
+    Streaming DataFrames are never broadcast by this helper.
     """
     if df.isStreaming:
         return df, False
-    probe = df.limit(max_rows + 1)
     size = F.coalesce(F.sum(F.octet_length(F.concat_ws("\u0001", *[
         F.col(c).cast("string") for c in df.columns]))), F.lit(0))
-    n, nbytes = probe.agg(F.count(F.lit(1)), size).first()
+    n, nbytes = df.agg(F.count(F.lit(1)), size).first()
     if n <= max_rows and nbytes <= max_bytes:
         return F.broadcast(df), True
     return df, False

@@ -48,3 +48,20 @@ def test_drop_pattern_joins_on_shipment_and_time_bucket(spark, sf001):
 def test_location_side_is_broadcast_after_size_check(spark, sf001):
     plan = plan_of(Q.location_match_pairs(spark, sf001))
     assert "BroadcastHashJoin" in plan
+
+
+def test_large_location_side_is_not_broadcast(spark, sf001):
+    from parcelscope.operators import locations
+    from parcelscope.sources.feed import read_table
+    places = read_table(spark, sf001, "places")
+    _, small = locations.bounded_broadcast(places)
+    _, capped = locations.bounded_broadcast(places, max_rows=10)
+    assert small and not capped
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = locations.cell_join(places, read_table(spark, sf001, "telemetry"), "drop",
+                                    broadcast_check=False)
+        plan = plan_of(pairs)
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
