@@ -20,6 +20,10 @@ from parcelscope.schemas import LOCATION_FIELDS
 # Upper bounds for broadcasting the location side of a match.
 BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+# Copies of the location side when a stream must shuffle-join: the busiest
+# cell is split across this many tasks (batch joins rely on adaptive
+# skew-join splitting instead).
+STREAM_JOIN_SALT = 16
 
 
 def _all_present(fields=LOCATION_FIELDS) -> Column:
@@ -115,7 +119,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
 
 
 def cell_join(locations: DataFrame, readings: DataFrame, on_error: str = "fail",
-              width: int = CELL_WIDTH, event_extra=(), broadcast_check: bool = True) -> DataFrame:
+              width: int = CELL_WIDTH, event_extra=(), broadcast_check: bool = True,
+              salt: int | None = None) -> DataFrame:
     """Pair every location with every positioned reading in its cell.
 
     ``locations`` carries ``doc_id`` and the nine address fields;
@@ -125,15 +130,27 @@ def cell_join(locations: DataFrame, readings: DataFrame, on_error: str = "fail",
     cut coordinates, then ``event_seq``, ``event_latitude``,
     ``event_longitude``, ``event_shipment_number`` and the extras, each
     prefixed with ``event_``.
+
+    When the location side is not broadcast, ``salt`` copies it that many
+    times and sends each reading to one copy (by its arrival number), so
+    one busy cell spreads over ``salt`` tasks; streams default to
+    :data:`STREAM_JOIN_SALT`.
     """
     locs = truncate_locations(extract_locations(locations, on_error), on_error, width)
     keep = ("seq", "shipment_number") + tuple(event_extra)
     events = truncate_coordinates(readings, on_error, width, keep=keep)
     events = events.select(*[F.col(c).alias(f"event_{c}") for c in events.columns])
+    broadcast = False
     if broadcast_check:
-        locs, _ = bounded_broadcast(locs)
+        locs, broadcast = bounded_broadcast(locs)
+    if salt is None:
+        salt = STREAM_JOIN_SALT if (events.isStreaming and not broadcast) else 1
     cond = [locs["latitude"] == events["event_latitude"],
             locs["longitude"] == events["event_longitude"]]
+    if salt > 1 and not broadcast:
+        locs = locs.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+        events = events.withColumn("_event_salt", F.pmod(F.xxhash64("event_seq"), F.lit(salt)))
+        cond.append(locs["_salt"] == events["_event_salt"])
     joined = locs.join(events, cond, "inner")
     cols = ["doc_id", *LOCATION_FIELDS, "event_seq", "event_latitude", "event_longitude",
             "event_shipment_number"] + [f"event_{c}" for c in event_extra]

@@ -65,3 +65,13 @@ def test_large_location_side_is_not_broadcast(spark, sf001):
         assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_salted_cell_join_keeps_every_pair(spark, sf001):
+    from parcelscope.operators import locations
+    from parcelscope.sources.feed import read_table
+    places, readings = read_table(spark, sf001, "places"), read_table(spark, sf001, "telemetry")
+    plain = locations.cell_join(places, readings, "drop")
+    salted = locations.cell_join(places, readings, "drop", broadcast_check=False, salt=5)
+    assert salted.columns == plain.columns
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
