@@ -51,24 +51,87 @@ def changelog_to(df: DataFrame, sink: str, checkpoint: str, trigger: Mapping | N
     return writer.start()
 
 
+def _newest(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
+    grouped = log.groupBy(*keys).agg(newest) if keys else log.agg(newest)
+    return grouped.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def _newest_snapshot(spark: SparkSession, snapshots: str | None):
+    """(folder, batch id) of the newest complete snapshot, or (None, -1)."""
+    if not snapshots:
+        return None, -1
+    try:
+        marks = spark.read.text(f"{snapshots}/marks")
+    except Exception:
+        return None, -1
+    upto = marks.agg(F.max(F.col("value").cast("long"))).first()[0]
+    if upto is None:
+        return None, -1
+    return f"{snapshots}/data/upto={int(upto)}", int(upto)
+
+
+def _log_since(spark, sink, keys, values, after: int, upto: int | None = None):
+    log = spark.read.parquet(sink).filter(F.col("batch_id") > F.lit(after))
+    if upto is not None:
+        log = log.filter(F.col("batch_id") <= F.lit(upto))
+    return log.select(*keys, *values, F.col("batch_id").cast("long"))
+
+
+def _with_snapshot(spark, snap, upto, keys, values, log):
+    if snap is None:
+        return log
+    base = spark.read.parquet(snap).select(*keys, *values,
+                                           F.lit(upto).cast("long").alias("batch_id"))
+    return base if log is None else base.unionByName(log)
+
+
 def latest_rows(spark: SparkSession, sink: str, keys: Iterable[str], values: Iterable[str],
-                schema: str | None = None) -> DataFrame:
+                schema: str | None = None, snapshots: str | None = None) -> DataFrame:
     """The newest row per key of a changelog sink.
 
     With no keys the result is at most one row (the newest global value).
     ``schema`` (a DDL string of keys and values) lets an empty or missing
-    changelog read as an empty table.
+    changelog read as an empty table.  With ``snapshots`` (see
+    :func:`snapshot_changelog`) only the batches after the newest snapshot
+    are read, so the cost stays bounded as the stream runs on.
     """
     keys, values = list(keys), list(values)
+    snap, upto = _newest_snapshot(spark, snapshots)
     try:
-        log = spark.read.parquet(sink)
+        log = _log_since(spark, sink, keys, values, upto)
     except Exception:
-        if schema is None:
+        if schema is None and snap is None:
             raise
+        log = None
+    combined = _with_snapshot(spark, snap, upto, keys, values, log)
+    if combined is None:
         return spark.createDataFrame([], schema)
-    newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    grouped = log.groupBy(*keys).agg(newest) if keys else log.agg(newest)
-    return grouped.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return _newest(combined, keys, values)
+
+
+def snapshot_changelog(spark: SparkSession, sink: str, snapshots: str, keys: Iterable[str],
+                       values: Iterable[str]) -> int:
+    """Store the newest row per key, as of the newest committed batch, in
+    ``<snapshots>/data/upto=<batch>``; returns that batch id (-1 if none).
+
+    Run it from a scheduled batch job.  The data is written before its
+    marker in ``<snapshots>/marks``, so readers only see complete snapshots.
+    """
+    keys, values = list(keys), list(values)
+    newest = spark.read.parquet(sink).agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return -1
+    newest = int(newest)
+    snap, upto = _newest_snapshot(spark, snapshots)
+    if newest <= upto:
+        return upto
+    log = _log_since(spark, sink, keys, values, upto, newest)
+    current = _newest(_with_snapshot(spark, snap, upto, keys, values, log), keys, values)
+    current.write.mode("overwrite").parquet(f"{snapshots}/data/upto={newest}")
+    spark.createDataFrame([(str(newest),)], "value string").write.mode("append") \
+        .text(f"{snapshots}/marks")
+    return newest
 
 
 def run_until_done(queries: Iterable[StreamingQuery]) -> None:

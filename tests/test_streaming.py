@@ -87,3 +87,23 @@ def test_running_counts_do_not_double_count(spark):
     want = {r.type: r["count"] for r in parsed.groupBy("type").count().collect()}
     assert got == want
     assert F is not None
+
+
+def test_changelog_snapshot_gives_same_latest_rows(spark):
+    from parcelscope.streaming.sinks import snapshot_changelog
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sink, snaps = f"{work}/log", f"{work}/snaps"
+    # Made-up changelog: counts per type over three batches.
+    batches = {0: [("a", 1), ("b", 2)], 1: [("a", 3)], 2: [("c", 1), ("b", 5)]}
+    for bid, rows in list(batches.items())[:2]:
+        spark.createDataFrame(rows, "type string, n long").write.parquet(f"{sink}/batch_id={bid}")
+    assert snapshot_changelog(spark, sink, snaps, ["type"], ["n"]) == 1
+    spark.createDataFrame(batches[2], "type string, n long").write.parquet(f"{sink}/batch_id=2")
+    plain = {r.type: r.n for r in latest_rows(spark, sink, ["type"], ["n"]).collect()}
+    snapped = {r.type: r.n for r in latest_rows(spark, sink, ["type"], ["n"],
+                                                snapshots=snaps).collect()}
+    assert plain == snapped == {"a": 3, "b": 5, "c": 1}
+    assert snapshot_changelog(spark, sink, snaps, ["type"], ["n"]) == 2
+    again = {r.type: r.n for r in latest_rows(spark, sink, ["type"], ["n"],
+                                              snapshots=snaps).collect()}
+    assert again == plain
