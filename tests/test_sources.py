@@ -3,8 +3,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from parcelscope.schemas import DOCUMENT_SCHEMA, text_schema
 from parcelscope.sources import (append_documents, mask_columns, query_documents, read_delimited,
                                  read_documents, read_masked, read_text_lines, write_text_lines)
@@ -72,4 +70,3 @@ def test_text_lines_round_trip(spark):
     df = spark.createDataFrame([("a b", 1), ("ø é", 2)], "t string, n int")
     write_text_lines(df, folder, sep=",")
     assert sorted(r.line for r in read_text_lines(spark, folder).collect()) == ["a b,1", "ø é,2"]
-    assert F is not None

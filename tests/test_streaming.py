@@ -86,7 +86,6 @@ def test_running_counts_do_not_double_count(spark):
         rows, "seq bigint, arrival_ts timestamp, line string"), "drop")
     want = {r.type: r["count"] for r in parsed.groupBy("type").count().collect()}
     assert got == want
-    assert F is not None
 
 
 def test_changelog_snapshot_gives_same_latest_rows(spark):
