@@ -48,16 +48,18 @@ def complete_readings(readings: DataFrame) -> DataFrame:
             .select("seq", "arrival_ts", "shipment_number", "type", "speed", "altitude"))
 
 
-def speed_or_zero(readings: DataFrame, on_error: str = "fail") -> DataFrame:
+def speed_or_zero(readings: DataFrame, on_error: str = "fail",
+                  time_col: str = "arrival_ts") -> DataFrame:
     """Each reading's speed as a double, a missing speed counting as 0.0.
 
-    Speed text that is neither missing nor a number is bad input.
+    Speed text that is neither missing nor a number is bad input.  The
+    reading's time column (``time_col``) is carried along.
     """
     missing = contains_missing("speed")
     checked = enforce(readings, missing | is_number("speed"), on_error,
                       "speed", F.col("speed"))
     speed = F.when(missing, F.lit(0.0)).otherwise(to_number("speed"))
-    return checked.select("seq", "arrival_ts", "shipment_number", speed.alias("speed"))
+    return checked.select("seq", time_col, "shipment_number", speed.alias("speed"))
 
 
 def numeric_readings(readings: DataFrame, on_error: str = "fail") -> DataFrame:

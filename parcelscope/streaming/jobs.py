@@ -178,9 +178,9 @@ def event_time_top_speed_job(spark: SparkSession, feed_path: str, sink: str, che
     timed = (parsed.filter(millis.rlike(r"^-?[0-9]{1,18}$"))
              .withColumn("event_ts", F.timestamp_millis(millis.cast("long")))
              .withWatermark("event_ts", lateness))
-    speeds = readings.speed_or_zero(timed.withColumnRenamed("arrival_ts", "_arrival")
-                                    .withColumnRenamed("event_ts", "arrival_ts"), on_error)
-    return [append_to(windows.sliding_max_speed(speeds), sink, checkpoint, trigger)]
+    speeds = readings.speed_or_zero(timed, on_error, time_col="event_ts")
+    return [append_to(windows.sliding_max_speed(speeds, time_col="event_ts"), sink, checkpoint,
+                      trigger)]
 
 
 def wall_clock_top_speed_job(spark: SparkSession, feed_path: str, sink: str, checkpoint: str,

@@ -106,3 +106,33 @@ def test_changelog_snapshot_gives_same_latest_rows(spark):
     again = {r.type: r.n for r in latest_rows(spark, sink, ["type"], ["n"],
                                               snapshots=snaps).collect()}
     assert again == plain
+
+
+def test_event_time_windows_tolerate_lateness(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t0 = 1772431200000  # creation times in epoch milliseconds
+
+    def line(seq, created_ms, speed, ship="S1"):
+        rec = {f: "\\N" for f in READING_FIELDS}
+        rec.update(id=str(seq), type="GPS_EVENT", speed=speed, shipment_number=ship,
+                   timestamp_created=str(created_ms))
+        return ",".join(rec[f] for f in READING_FIELDS)
+
+    # Made-up readings: batch one runs an hour ahead; batch two brings one
+    # reading 10 minutes behind it (kept), one 50 minutes behind (may go) and
+    # a closing reading of its own shipment much later, which moves time on.
+    first = [(1, BASE, line(1, t0, "10")), (2, BASE, line(2, t0 + 3_600_000, "20"))]
+    second = [(3, BASE + dt.timedelta(seconds=1), line(3, t0 + 3_000_000, "30")),
+              (4, BASE + dt.timedelta(seconds=2), line(4, t0 + 600_000, "40")),
+              (5, BASE + dt.timedelta(seconds=3), line(5, t0 + 90 * 86_400_000, "0", "END"))]
+    landing, sink, ckpt = f"{work}/feed", f"{work}/sink", f"{work}/ckpt"
+    _land(spark, first, landing, 0)
+    run_until_done(jobs.event_time_top_speed_job(spark, landing, sink, ckpt, "drop",
+                                                 trigger=AVAILABLE_NOW))
+    _land(spark, second, landing, 1)
+    run_until_done(jobs.event_time_top_speed_job(spark, landing, sink, ckpt, "drop",
+                                                 trigger=AVAILABLE_NOW))
+    got = spark.read.parquet(sink).filter(F.col("shipment_number") != "END")
+    speeds = sorted({r.max_speed for r in got.collect()})
+    assert speeds == [10.0, 20.0, 30.0]
+    assert got.count() == 15
