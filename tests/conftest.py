@@ -19,19 +19,19 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    # Tests run locally, where no shared folder is configured: give the
-    # session its own checkpoint folder, as a cluster's setting would.
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (SparkSession.builder.master("local[8]")
                .appName("parcelscope-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.checkpoint.dir", folder)
                .config("spark.driver.memory", "8g")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        # A local run whose configuration names no shared folder gets its
+        # own, as a cluster's spark.checkpoint.dir would provide.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
 
