@@ -6,6 +6,8 @@
     python -m parcelscope location-match DOCS READINGS_CSV OUT [--drop]
     python -m parcelscope speed-and-drops FEED SPEED_SINK ALERT_SINK CHECKPOINT [--drop] [--once]
     python -m parcelscope flight-monitor FEED SUMMARY_SINK WARNING_SINK CHECKPOINT [--per-shipment]
+    python -m parcelscope query NAME TABLES_FOLDER OUT     (any named query; Parquet out)
+    python -m parcelscope query --list
 
 Streaming jobs run until stopped, checkpointing every 15 seconds; with
 ``--once`` they process what is available and exit.  The session takes
@@ -15,16 +17,24 @@ its master and resources from ``spark-submit`` or the environment.
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 
 from pyspark.sql import SparkSession
 
 from parcelscope.plans import jobs
+from parcelscope.plans import queries as named_queries
 from parcelscope.session import tune
 from parcelscope.streaming import jobs as streams
 from parcelscope.streaming.sinks import AVAILABLE_NOW, CHECKPOINT_INTERVAL, run_until_done
 
 
+def query_names() -> list[str]:
+    """Names of the queries that run over a folder of Parquet tables."""
+    return sorted(n for n, f in inspect.getmembers(named_queries, inspect.isfunction)
+                  if not n.startswith("_") and f.__module__ == named_queries.__name__)
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="parcelscope", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -49,11 +59,18 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--drop", action="store_true"), s.add_argument("--once", action="store_true")
     s.add_argument("--per-shipment", action="store_true",
                    help="only warnings within one shipment (scales with many shipments)")
+    s = sub.add_parser("query", help="run a named query over a folder of Parquet tables")
+    s.add_argument("name", nargs="?"), s.add_argument("tables", nargs="?")
+    s.add_argument("output", nargs="?")
+    s.add_argument("--list", action="store_true", help="list the query names")
     return p
 
 
 def main(argv=None) -> None:
     args = _parser().parse_args(argv)
+    if args.job == "query" and (args.list or not args.name):
+        print("\n".join(query_names()))
+        return
     logging.basicConfig(level=logging.INFO)
     spark = tune(SparkSession.builder.appName(f"parcelscope-{args.job}").getOrCreate())
     on_error = "drop" if getattr(args, "drop", False) else "fail"
@@ -70,6 +87,11 @@ def main(argv=None) -> None:
         run_until_done(streams.speed_and_drops_job(spark, args.feed, args.speed_sink,
                                                    args.alert_sink, args.checkpoint, on_error,
                                                    trigger))
+    elif args.job == "query":
+        if args.name not in query_names() or not (args.tables and args.output):
+            raise SystemExit(f"usage: query NAME TABLES OUT; names: {', '.join(query_names())}")
+        getattr(named_queries, args.name)(spark, args.tables).write.mode("errorifexists") \
+            .parquet(args.output)
     elif args.job == "flight-monitor":
         run_until_done(streams.flight_monitor_job(spark, args.feed, args.summary_sink,
                                                   args.warning_sink, args.checkpoint, on_error,

@@ -30,14 +30,26 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def tune(spark: SparkSession, rocksdb_state: bool = True) -> SparkSession:
+def tune(spark: SparkSession, rocksdb_state: bool = True,
+         shuffle_partitions: int | None = None,
+         partition_bytes: str = "256m") -> SparkSession:
     """Turn on the runtime settings the jobs rely on (adaptive execution,
-    skew-join splitting, UTC session time).
+    skew-join splitting, UTC session time) and size partitions.
+
+    Scans split files into ``partition_bytes`` pieces and adaptive execution
+    aims shuffle partitions at the same size, merging small ones; set
+    ``shuffle_partitions`` to an upper bound that fits the largest shuffle
+    (input bytes / ``partition_bytes``).  Streaming queries fix their state
+    partitions at the first start from this number.
 
     With ``rocksdb_state`` new streaming queries keep their state in RocksDB
     with changelog checkpoints, so window and join state can outgrow
     executor memory; an existing checkpoint keeps the store it began with.
     """
+    spark.conf.set("spark.sql.files.maxPartitionBytes", partition_bytes)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(int(shuffle_partitions)))
     if rocksdb_state:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
