@@ -29,6 +29,11 @@ ARRIVAL_LATENESS = "1 minute"
 EVENT_TIME_LATENESS = "30 minutes"
 
 GERMANY_QUERY = {"country": "GERMANY"}
+# Ways each time bucket of a pattern join is split in a stream.  Within one
+# micro-batch a shipment covers only a few buckets, and streams get no
+# adaptive skew splitting, so a busy shipment is spread over this many more
+# tasks (the first side's state is kept this many times).
+STREAM_PATTERN_SALT = 4
 
 
 def parsed_feed(spark: SparkSession, feed_path: str, on_error: str = "fail",
@@ -46,9 +51,9 @@ def top_speeds(parsed: DataFrame, on_error: str = "fail", time_col: str = "arriv
     return windows.sliding_max_speed(readings.speed_or_zero(parsed, on_error), time_col=time_col)
 
 
-def drop_alert_stream(parsed: DataFrame) -> DataFrame:
+def drop_alert_stream(parsed: DataFrame, salt: int = STREAM_PATTERN_SALT) -> DataFrame:
     """Drop alerts from a parsed, watermarked stream."""
-    return alerts.drop_alerts(patterns.drop_pattern(parsed))
+    return alerts.drop_alerts(patterns.drop_pattern(parsed, salt=salt))
 
 
 def speed_summaries(parsed: DataFrame, on_error: str = "fail") -> DataFrame:
@@ -147,7 +152,7 @@ def flight_monitor_job(spark: SparkSession, feed_path: str, summary_sink: str,
             raise first.exception()
     closed = (spark.readStream.schema(SUMMARY_SCHEMA).parquet(summary_sink)
               .withWatermark("window_end", ARRIVAL_LATENESS))
-    pairs = patterns.flight_pattern(closed, per_shipment=per_shipment)
+    pairs = patterns.flight_pattern(closed, per_shipment=per_shipment, salt=STREAM_PATTERN_SALT)
     warnings = alerts.per_shipment_warnings(pairs) if per_shipment else alerts.flight_warnings(pairs)
     second = append_to(warnings, warning_sink, f"{checkpoint_root}/warnings", trigger)
     return [first, second]
