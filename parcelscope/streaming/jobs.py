@@ -22,8 +22,8 @@ from parcelscope.sources.documents import query_documents
 from parcelscope.sources.feed import read_feed
 from parcelscope.streaming.sinks import append_to, changelog_to
 
-# How long after a line's arrival a later-arriving line may still be earlier
-# in the feed's own order; only lines this far out of order are dropped.
+# How far out of arrival order a line may land (for example from parallel
+# uploads) and still be counted; lines later than this may be dropped.
 ARRIVAL_LATENESS = "1 minute"
 # Allowed lateness of readings timed by their own creation time.
 EVENT_TIME_LATENESS = "30 minutes"
@@ -48,7 +48,8 @@ def parsed_feed(spark: SparkSession, feed_path: str, on_error: str = "fail",
 
 def top_speeds(parsed: DataFrame, on_error: str = "fail", time_col: str = "arrival_ts") -> DataFrame:
     """Top speed per shipment over 5 s windows sliding by 1 s."""
-    return windows.sliding_max_speed(readings.speed_or_zero(parsed, on_error), time_col=time_col)
+    speeds = readings.speed_or_zero(parsed, on_error, time_col=time_col)
+    return windows.sliding_max_speed(speeds, time_col=time_col)
 
 
 def drop_alert_stream(parsed: DataFrame, salt: int = STREAM_PATTERN_SALT) -> DataFrame:
@@ -70,9 +71,12 @@ SUMMARY_COLUMNS = ("shipment_number", "window_start", "window_end", "last_altitu
                    "last_speed", "speed_sum", "n", "avg_speed")
 
 
-def flight_warning_stream(summaries: DataFrame, per_shipment: bool = False) -> DataFrame:
-    """Flight warnings (and false alarms, across shipments) from summaries."""
-    pairs = patterns.flight_pattern(summaries, per_shipment=per_shipment, time_col="window_time")
+def flight_warning_stream(summaries: DataFrame, per_shipment: bool = False,
+                          salt: int = STREAM_PATTERN_SALT) -> DataFrame:
+    """Flight warnings (and false alarms, across shipments) from the output
+    of :func:`speed_summaries`, in the same query as the aggregation."""
+    pairs = patterns.flight_pattern(summaries, per_shipment=per_shipment, time_col="window_time",
+                                    salt=salt)
     if per_shipment:
         return alerts.per_shipment_warnings(pairs)
     return alerts.flight_warnings(pairs)
@@ -140,8 +144,9 @@ def flight_monitor_job(spark: SparkSession, feed_path: str, summary_sink: str,
     restarted on its own.  By default the pattern pairs windows across all
     shipments, labelling pairs of two shipments as false alarms;
     ``per_shipment`` keeps only real warnings and scales with the number of
-    shipments.  With an ``availableNow`` trigger the hops run one after the
-    other.
+    shipments.  The second hop starts once the first has processed what is
+    available, so it always reads the summary sink through its commit log;
+    with an ``availableNow`` trigger the hops run one after the other.
     """
     parsed = parsed_feed(spark, feed_path, on_error)
     summaries = speed_summaries(parsed, on_error).select(*SUMMARY_COLUMNS)
@@ -150,6 +155,8 @@ def flight_monitor_job(spark: SparkSession, feed_path: str, summary_sink: str,
         first.awaitTermination()
         if first.exception() is not None:
             raise first.exception()
+    else:
+        first.processAllAvailable()
     closed = (spark.readStream.schema(SUMMARY_SCHEMA).parquet(summary_sink)
               .withWatermark("window_end", ARRIVAL_LATENESS))
     pairs = patterns.flight_pattern(closed, per_shipment=per_shipment, salt=STREAM_PATTERN_SALT)

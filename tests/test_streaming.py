@@ -136,3 +136,29 @@ def test_event_time_windows_tolerate_lateness(spark):
     speeds = sorted({r.max_speed for r in got.collect()})
     assert speeds == [10.0, 20.0, 30.0]
     assert got.count() == 15
+
+
+def test_flight_monitor_hops_run_continuously(spark):
+    from parcelscope.streaming.sinks import CHECKPOINT_INTERVAL
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = _feed_rows()
+    landing = f"{work}/feed"
+    _land(spark, rows, landing, 0)
+    trigger = {"processingTime": "1 second"}
+    assert CHECKPOINT_INTERVAL == {"processingTime": "15 seconds"}
+    qs = jobs.flight_monitor_job(spark, landing, f"{work}/summaries", f"{work}/warnings",
+                                 f"{work}/ckpt", "drop", trigger=trigger)
+    try:
+        for q in qs:
+            q.processAllAvailable()
+    finally:
+        for q in qs:
+            q.stop()
+    parsed = lines.parse_lines(spark.createDataFrame(
+        rows, "seq bigint, arrival_ts timestamp, line string"), "drop")
+    summary = windows.sliding_speed_summary(readings.numeric_readings(parsed, "drop"))
+    want = alerts.flight_warnings(patterns.flight_pattern(summary)) \
+        .filter(F.col("second_shipment") != "END")
+    got = spark.read.parquet(f"{work}/warnings")
+    assert got.count() > 0
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
