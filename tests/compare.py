@@ -9,11 +9,14 @@ import numpy as np
 import pandas as pd
 
 
+NAN = ("nan",)  # NaN compares equal to NaN here
+
+
 def _norm(v):
     if v is None:
         return None
     if isinstance(v, float) and math.isnan(v):
-        return None if False else ("nan",)
+        return NAN
     if isinstance(v, (np.floating,)):
         return _norm(float(v))
     if isinstance(v, (np.integer,)):
@@ -31,12 +34,16 @@ def _norm(v):
     return v
 
 
+def _missing(x) -> bool:
+    """None, NaT or NA -- but not a float NaN, which is a value."""
+    if isinstance(x, (list, tuple, np.ndarray, float)):
+        return False
+    return bool(pd.isna(x))
+
+
 def _rows(df: pd.DataFrame):
-    out = []
-    for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(None if (not isinstance(x, (list, tuple, np.ndarray)) and pd.isna(x)
-                                  and not isinstance(x, float)) else _norm(x) for x in rec))
-    return out
+    return [tuple(None if _missing(x) else _norm(x) for x in rec)
+            for rec in df.itertuples(index=False, name=None)]
 
 
 def _sort_key(row):
