@@ -65,3 +65,35 @@ def test_hot_shipment_windows_spread_over_aggregation_tasks(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_hot_cell_spreads_when_places_are_not_broadcast(spark):
+    from parcelscope.operators import locations
+    from parcelscope.schemas import DOCUMENT_SCHEMA
+    # Made-up places: one hub and a few others.
+    places = spark.createDataFrame(
+        [("hub", "Hub", "Weg", "1", "1", "C", "S", "GERMANY", "50.917334", "10.568112")]
+        + [(f"p{i}", "P", "W", "1", "1", "C", "S", "GERMANY", f"5{i}.1234", f"1{i}.1234")
+           for i in range(5)], DOCUMENT_SCHEMA)
+    rnd = random.Random(3)
+    rows = []
+    for i in range(3000):
+        lat, lon = (("50.91745", "10.56820") if i % 3 == 0
+                    else (f"5{rnd.randrange(5)}.1234", f"1{rnd.randrange(5)}.1234"))
+        rows.append((i, lat, lon, f"S{i % 50}"))
+    readings = spark.createDataFrame(rows, "seq bigint, latitude string, longitude string, "
+                                           "shipment_number string")
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": "16"}
+    old = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        pairs = locations.cell_join(places, readings, broadcast_check=False, salt=8)
+        hub = pairs.filter(F.col("doc_id") == "hub")
+        assert hub.count() == 1000
+        n_parts, top_share = _spread(hub, 16)
+        assert n_parts >= 6 and top_share < 0.3
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
