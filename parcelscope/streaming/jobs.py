@@ -7,6 +7,11 @@ once the watermark passes their end, and pattern-join state is dropped
 once no later reading can still match it.  Every job takes its feed, sink and
 checkpoint locations as arguments and returns the started queries;
 checkpoints default to every 15 seconds.
+
+Parse once at scale: :func:`stream_readings_job` appends parsed readings
+to a columnar table; with ``from_readings=True`` the window and pattern
+jobs stream from that table instead of the raw feed, so no line is split
+more than once and each job reads only the columns it uses.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelscope.operators import alerts, counts, lines, locations, patterns, readings, windows
+from parcelscope.schemas import READING_SCHEMA
 from parcelscope.sources.documents import query_documents
 from parcelscope.sources.feed import read_feed
 from parcelscope.streaming.sinks import append_to, changelog_to
@@ -38,8 +44,19 @@ STREAM_PATTERN_SALT = 4
 
 def parsed_feed(spark: SparkSession, feed_path: str, on_error: str = "fail",
                 lateness: str | None = ARRIVAL_LATENESS,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed as a stream of parsed readings, watermarked on arrival."""
+                max_files_per_trigger: int | None = None,
+                from_readings: bool = False) -> DataFrame:
+    """The feed as a stream of parsed readings, watermarked on arrival.
+
+    With ``from_readings`` the path names a parsed-readings table written by
+    :func:`stream_readings_job`, read through its commit log.
+    """
+    if from_readings:
+        feed = spark.readStream.schema(READING_SCHEMA)
+        if max_files_per_trigger:
+            feed = feed.option("maxFilesPerTrigger", int(max_files_per_trigger))
+        parsed = feed.parquet(feed_path)
+        return parsed.withWatermark("arrival_ts", lateness) if lateness else parsed
     feed = read_feed(spark, feed_path, max_files_per_trigger=max_files_per_trigger)
     if lateness:
         feed = feed.withWatermark("arrival_ts", lateness)
@@ -98,21 +115,23 @@ def stream_readings_job(spark: SparkSession, feed_path: str, sink: str, checkpoi
 
 
 def top_speed_job(spark: SparkSession, feed_path: str, sink: str, checkpoint: str,
-                  on_error: str = "fail", trigger: Mapping | None = None) -> list[StreamingQuery]:
+                  on_error: str = "fail", trigger: Mapping | None = None,
+                  from_readings: bool = False) -> list[StreamingQuery]:
     """Append each shipment's top speed per window once the window closes."""
-    parsed = parsed_feed(spark, feed_path, on_error)
+    parsed = parsed_feed(spark, feed_path, on_error, from_readings=from_readings)
     return [append_to(top_speeds(parsed, on_error), sink, checkpoint, trigger)]
 
 
 def speed_and_drops_job(spark: SparkSession, feed_path: str, speed_sink: str, alert_sink: str,
                         checkpoint_root: str, on_error: str = "fail",
-                        trigger: Mapping | None = None) -> list[StreamingQuery]:
+                        trigger: Mapping | None = None,
+                        from_readings: bool = False) -> list[StreamingQuery]:
     """One parsed feed, two outputs: top speeds and drop alerts.
 
     Each output is its own query with its own checkpoint, so neither waits
     on the other's progress.
     """
-    parsed = parsed_feed(spark, feed_path, on_error)
+    parsed = parsed_feed(spark, feed_path, on_error, from_readings=from_readings)
     return [
         append_to(top_speeds(parsed, on_error), speed_sink, f"{checkpoint_root}/top-speed", trigger),
         append_to(drop_alert_stream(parsed), alert_sink, f"{checkpoint_root}/drop-alerts", trigger),
@@ -120,9 +139,11 @@ def speed_and_drops_job(spark: SparkSession, feed_path: str, speed_sink: str, al
 
 
 def speed_summary_job(spark: SparkSession, feed_path: str, sink: str, checkpoint: str,
-                      on_error: str = "fail", trigger: Mapping | None = None) -> list[StreamingQuery]:
+                      on_error: str = "fail", trigger: Mapping | None = None,
+                      from_readings: bool = False) -> list[StreamingQuery]:
     """Append per-shipment window summaries once each window closes."""
-    summaries = speed_summaries(parsed_feed(spark, feed_path, on_error), on_error)
+    parsed = parsed_feed(spark, feed_path, on_error, from_readings=from_readings)
+    summaries = speed_summaries(parsed, on_error)
     return [append_to(summaries.select(*SUMMARY_COLUMNS), sink, checkpoint, trigger)]
 
 
@@ -134,7 +155,8 @@ SUMMARY_SCHEMA = ("shipment_number string, window_start timestamp, window_end ti
 def flight_monitor_job(spark: SparkSession, feed_path: str, summary_sink: str,
                        warning_sink: str, checkpoint_root: str, on_error: str = "fail",
                        per_shipment: bool = False,
-                       trigger: Mapping | None = None) -> list[StreamingQuery]:
+                       trigger: Mapping | None = None,
+                       from_readings: bool = False) -> list[StreamingQuery]:
     """Window summaries to one sink, flight warnings to another.
 
     Two hops: the first query appends each closed window summary once; the
@@ -148,7 +170,7 @@ def flight_monitor_job(spark: SparkSession, feed_path: str, summary_sink: str,
     available, so it always reads the summary sink through its commit log;
     with an ``availableNow`` trigger the hops run one after the other.
     """
-    parsed = parsed_feed(spark, feed_path, on_error)
+    parsed = parsed_feed(spark, feed_path, on_error, from_readings=from_readings)
     summaries = speed_summaries(parsed, on_error).select(*SUMMARY_COLUMNS)
     first = append_to(summaries, summary_sink, f"{checkpoint_root}/summaries", trigger)
     if (trigger or {}).get("availableNow"):

@@ -162,3 +162,25 @@ def test_flight_monitor_hops_run_continuously(spark):
     got = spark.read.parquet(f"{work}/warnings")
     assert got.count() > 0
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_jobs_stream_from_a_parsed_readings_table(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = _feed_rows()
+    landing, table = f"{work}/feed", f"{work}/readings"
+    speed, alerts_sink, ckpt = f"{work}/speed", f"{work}/alerts", f"{work}/ckpt"
+    for part, chunk in enumerate((rows[:120], rows[120:])):
+        _land(spark, chunk, landing, part)
+        run_until_done(jobs.stream_readings_job(spark, landing, table, f"{work}/ckpt-parse",
+                                                "drop", AVAILABLE_NOW))
+        run_until_done(jobs.speed_and_drops_job(spark, table, speed, alerts_sink, ckpt, "drop",
+                                                AVAILABLE_NOW, from_readings=True))
+    parsed = lines.parse_lines(spark.createDataFrame(
+        rows, "seq bigint, arrival_ts timestamp, line string"), "drop")
+    want = windows.sliding_max_speed(readings.speed_or_zero(parsed, "drop")) \
+        .filter(F.col("shipment_number") != "END")
+    assert sorted(map(tuple, spark.read.parquet(speed).collect())) == \
+        sorted(map(tuple, want.collect()))
+    want_alerts = alerts.drop_alerts(patterns.drop_pattern(parsed))
+    assert sorted(map(tuple, spark.read.parquet(alerts_sink).collect())) == \
+        sorted(map(tuple, want_alerts.collect()))
