@@ -4,13 +4,16 @@
     python -m parcelscope event-profile READINGS_CSV OUT
     python -m parcelscope german-locations DOCS OUT [--drop]
     python -m parcelscope location-match DOCS READINGS_CSV OUT [--drop]
+    python -m parcelscope parse-feed FEED READINGS_TABLE CHECKPOINT [--drop] [--once]
     python -m parcelscope speed-and-drops FEED SPEED_SINK ALERT_SINK CHECKPOINT [--drop] [--once]
     python -m parcelscope flight-monitor FEED SUMMARY_SINK WARNING_SINK CHECKPOINT [--per-shipment]
     python -m parcelscope query NAME TABLES_FOLDER OUT     (any named query; Parquet out)
     python -m parcelscope query --list
 
 Streaming jobs run until stopped, checkpointing every 15 seconds; with
-``--once`` they process what is available and exit.  The session takes
+``--once`` they process what is available and exit.  With
+``--from-readings`` the window and pattern jobs read the table that
+``parse-feed`` writes instead of parsing the raw feed again.  The session takes
 its master and resources from ``spark-submit`` or the environment.
 """
 
@@ -49,16 +52,22 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("location-match", help="readings in the cell of a German location")
     s.add_argument("documents"), s.add_argument("readings"), s.add_argument("output")
     s.add_argument("--drop", action="store_true")
+    s = sub.add_parser("parse-feed", help="stream: parse feed lines into a readings table")
+    for a in ("feed", "table", "checkpoint"):
+        s.add_argument(a)
+    s.add_argument("--drop", action="store_true"), s.add_argument("--once", action="store_true")
     s = sub.add_parser("speed-and-drops", help="stream: top speeds and drop alerts")
     for a in ("feed", "speed_sink", "alert_sink", "checkpoint"):
         s.add_argument(a)
     s.add_argument("--drop", action="store_true"), s.add_argument("--once", action="store_true")
+    s.add_argument("--from-readings", action="store_true")
     s = sub.add_parser("flight-monitor", help="stream: window summaries and flight warnings")
     for a in ("feed", "summary_sink", "warning_sink", "checkpoint"):
         s.add_argument(a)
     s.add_argument("--drop", action="store_true"), s.add_argument("--once", action="store_true")
     s.add_argument("--per-shipment", action="store_true",
                    help="only warnings within one shipment (scales with many shipments)")
+    s.add_argument("--from-readings", action="store_true")
     s = sub.add_parser("query", help="run a named query over a folder of Parquet tables")
     s.add_argument("name", nargs="?"), s.add_argument("tables", nargs="?")
     s.add_argument("output", nargs="?")
@@ -83,10 +92,13 @@ def main(argv=None) -> None:
         jobs.german_locations_job(spark, args.documents, args.output, on_error)
     elif args.job == "location-match":
         jobs.location_match_job(spark, args.documents, args.readings, args.output, on_error)
+    elif args.job == "parse-feed":
+        run_until_done(streams.stream_readings_job(spark, args.feed, args.table, args.checkpoint,
+                                                   on_error, trigger))
     elif args.job == "speed-and-drops":
         run_until_done(streams.speed_and_drops_job(spark, args.feed, args.speed_sink,
                                                    args.alert_sink, args.checkpoint, on_error,
-                                                   trigger))
+                                                   trigger, from_readings=args.from_readings))
     elif args.job == "query":
         if args.name not in query_names() or not (args.tables and args.output):
             raise SystemExit(f"usage: query NAME TABLES OUT; names: {', '.join(query_names())}")
@@ -95,7 +107,8 @@ def main(argv=None) -> None:
     elif args.job == "flight-monitor":
         run_until_done(streams.flight_monitor_job(spark, args.feed, args.summary_sink,
                                                   args.warning_sink, args.checkpoint, on_error,
-                                                  args.per_shipment, trigger))
+                                                  args.per_shipment, trigger,
+                                                  from_readings=args.from_readings))
 
 
 if __name__ == "__main__":
