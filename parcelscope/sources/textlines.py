@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 
 def write_text_lines(df: DataFrame, path: str, columns=None, sep: str = " ",
-                     mode: str = "overwrite") -> None:
+                     mode: str = "errorifexists") -> None:
     """Write each row as one text line, its columns joined by ``sep``.
 
     With a single string column the text is written unchanged.  Null columns
     are skipped by the join, so callers validate first where that matters.
     Every task writes its own part file; nothing is gathered on one machine.
+    An existing output folder is an error unless ``mode`` says otherwise.
     """
     columns = list(columns or df.columns)
     if len(columns) == 1:

@@ -2,14 +2,15 @@
 
 Append sinks use Spark's file sink, whose commit log under the output
 folder makes a restarted query neither lose nor repeat rows.  Running
-counts use a changelog sink: every micro-batch writes the groups it
-changed into its own ``batch_id=N`` folder, overwriting that folder if
-the batch is replayed after a failure, and readers take the newest row
-per key.
+counts use a changelog sink: every micro-batch appends the groups it
+changed under its own ``batch_id=N`` folder, and readers take the newest
+row per key.  A batch replayed after a failure produces the same rows
+under the same batch id, so the newest row per key does not change.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +38,12 @@ def changelog_to(df: DataFrame, sink: str, checkpoint: str, trigger: Mapping | N
                  name: str | None = None) -> StreamingQuery:
     """Start an update-mode query writing changed rows per batch.
 
-    Each batch lands in ``<sink>/batch_id=<n>``; a replayed batch overwrites
-    its own folder, so the changelog holds each batch once.
+    Each batch lands in ``<sink>/batch_id=<n>``.  Nothing is overwritten: a
+    batch replayed after a failure appends the same rows again, which
+    :func:`latest_rows` reads as one value per key.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{sink}/batch_id={batch_id}")
 
     writer = (df.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint)
@@ -58,17 +60,24 @@ def _newest(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
 
 
 def _newest_snapshot(spark: SparkSession, snapshots: str | None):
-    """(folder, batch id) of the newest complete snapshot, or (None, -1)."""
+    """(folder, batch id) of the newest complete snapshot, or (None, -1).
+
+    Each marker line is ``<batch id> <snapshot folder name>``.
+    """
     if not snapshots:
         return None, -1
     try:
         marks = spark.read.text(f"{snapshots}/marks")
     except Exception:
         return None, -1
-    upto = marks.agg(F.max(F.col("value").cast("long"))).first()[0]
-    if upto is None:
+    parts = F.split(F.col("value"), " ")
+    newest = (marks.select(parts.getItem(0).cast("long").alias("upto"),
+                           parts.getItem(1).alias("name"))
+              .agg(F.max_by("name", "upto").alias("name"), F.max("upto").alias("upto"))
+              .first())
+    if newest is None or newest.upto is None:
         return None, -1
-    return f"{snapshots}/data/upto={int(upto)}", int(upto)
+    return f"{snapshots}/data/{newest.name}", int(newest.upto)
 
 
 def _log_since(spark, sink, keys, values, after: int, upto: int | None = None):
@@ -112,11 +121,12 @@ def latest_rows(spark: SparkSession, sink: str, keys: Iterable[str], values: Ite
 
 def snapshot_changelog(spark: SparkSession, sink: str, snapshots: str, keys: Iterable[str],
                        values: Iterable[str]) -> int:
-    """Store the newest row per key, as of the newest committed batch, in
-    ``<snapshots>/data/upto=<batch>``; returns that batch id (-1 if none).
+    """Store the newest row per key, as of the newest committed batch, in a
+    new folder under ``<snapshots>/data``; returns that batch id (-1 if none).
 
     Run it from a scheduled batch job.  The data is written before its
-    marker in ``<snapshots>/marks``, so readers only see complete snapshots.
+    marker line in ``<snapshots>/marks``, so readers only see complete
+    snapshots, and no earlier file is replaced.
     """
     keys, values = list(keys), list(values)
     newest = spark.read.parquet(sink).agg(F.max("batch_id")).first()[0]
@@ -128,9 +138,10 @@ def snapshot_changelog(spark: SparkSession, sink: str, snapshots: str, keys: Ite
         return upto
     log = _log_since(spark, sink, keys, values, upto, newest)
     current = _newest(_with_snapshot(spark, snap, upto, keys, values, log), keys, values)
-    current.write.mode("overwrite").parquet(f"{snapshots}/data/upto={newest}")
-    spark.createDataFrame([(str(newest),)], "value string").write.mode("append") \
-        .text(f"{snapshots}/marks")
+    name = f"upto-{newest}-{uuid.uuid4().hex[:12]}"
+    current.write.mode("errorifexists").parquet(f"{snapshots}/data/{name}")
+    spark.createDataFrame([(f"{newest} {name}",)], "value string").coalesce(1) \
+        .write.mode("append").text(f"{snapshots}/marks")
     return newest
 
 

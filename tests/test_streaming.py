@@ -39,7 +39,7 @@ def _feed_rows():
 
 def _land(spark, rows, folder, start):
     df = spark.createDataFrame(rows, "seq bigint, arrival_ts timestamp, line string")
-    df.coalesce(1).write.mode("overwrite").parquet(f"{folder}-{start}")
+    df.coalesce(1).write.parquet(f"{folder}-{start}")
     src = [f for f in os.listdir(f"{folder}-{start}") if f.endswith(".parquet")][0]
     os.makedirs(folder, exist_ok=True)
     dst = os.path.join(folder, f"part-{start:03d}.parquet")
