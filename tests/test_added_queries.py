@@ -17,6 +17,7 @@ def _orders(spark, rows):
 
 
 def test_current_order_status(spark):
+    # Made-up order rows for the test.
     df = _orders(spark, [
         ("1", "S1", "CREATED", "2026-02-21 06:00:00"),
         ("1", "S1", "DELIVERED", "2026-02-22 06:00:00"),

@@ -12,7 +12,10 @@ BASE = dt.datetime(2026, 3, 2, 6, 0, 0)
 
 
 def reading_rows(spark, rows):
-    """rows: (seq, seconds, shipment, type, speed, altitude[, provider, lat, lon])."""
+    """rows: (seq, seconds, shipment, type, speed, altitude[, provider, lat, lon]).
+
+    Every reading built here is made up for the test.
+    """
     out = []
     for r in rows:
         seq, sec, ship, typ, speed, alt = r[:6]

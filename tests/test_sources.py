@@ -13,6 +13,7 @@ def _scratch():
 
 
 def test_delimited_keeps_raw_text(spark):
+    # Made-up export rows with markers, quotes, spaces and empty fields.
     folder = _scratch()
     with open(os.path.join(folder, "orders.csv"), "w", encoding="utf-8") as fh:
         fh.write("a,b,c,d\n")
