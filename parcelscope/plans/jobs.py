@@ -69,6 +69,7 @@ def event_profile_job(spark: SparkSession, readings_path: str, output_path: str)
     missing = per_type.agg(F.coalesce(F.sum("_missing"), F.lit(0)).cast("long").alias("n_missing"))
     write_text_lines(counts, f"{output_path}/event_types", sep=",")
     write_text_lines(missing, f"{output_path}/missing_provider")
+    per_type.unpersist()
     return EventProfile(counts, missing)
 
 
