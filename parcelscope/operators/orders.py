@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.functions.text import MISSING
+from parcelscope.functions.text import MISSING, to_number
+
+# Kilograms per unit of the order export's weight units (unit text as written).
+KG_PER_UNIT = {"kg": 1.0, "KG": 1.0, "g": 0.001, "lb": 0.45359237}
 
 
 def current_order_status(orders: DataFrame) -> DataFrame:
@@ -29,3 +32,26 @@ def current_order_status(orders: DataFrame) -> DataFrame:
             .agg(F.max_by(row, newest).alias("_row"), F.count(F.lit(1)).alias("n_rows"))
             .select("id", "_row.shipment_number", "_row.status", "_row.timestamp_created",
                     "n_rows"))
+
+
+def weight_kg(orders: DataFrame) -> F.Column:
+    """An order's weight in kilograms, or null when value or unit is unusable."""
+    factor = None
+    for unit, kg in KG_PER_UNIT.items():
+        hit = F.col("weight_unit") == F.lit(unit)
+        factor = F.when(hit, F.lit(kg)) if factor is None else factor.when(hit, F.lit(kg))
+    return to_number("weight_value") * factor
+
+
+def route_status(orders: DataFrame) -> DataFrame:
+    """Per route and status text: orders, total weight in kg, and orders whose
+    weight could not be converted (missing or unknown unit, bad number).
+
+    Partially aggregated before the shuffle, so a busy route costs one row
+    per task.
+    """
+    kg = weight_kg(orders)
+    return (orders.groupBy("route_id", "status")
+            .agg(F.count(F.lit(1)).alias("n_orders"),
+                 F.coalesce(F.sum(kg), F.lit(0.0)).alias("weight_kg"),
+                 F.count_if(kg.isNull()).alias("n_without_weight")))

@@ -102,6 +102,11 @@ def redelivered_readings(spark: SparkSession, folder: str) -> DataFrame:
     return readings.redelivered_readings(_telemetry(spark, folder))
 
 
+def shipment_route_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and total weight in kilograms per route and status."""
+    return orders.route_status(read_table(spark, folder, "shipment_orders"))
+
+
 def current_order_status(spark: SparkSession, folder: str) -> DataFrame:
     """The newest status of every order id in the order export."""
     return orders.current_order_status(read_table(spark, folder, "shipment_orders"))

@@ -55,3 +55,18 @@ def test_command_line_lists_queries(capsys):
     listed = capsys.readouterr().out.split()
     assert listed == query_names()
     assert "drop_alerts" in listed and "location_match_counts" in listed
+
+
+def test_route_status_converts_units(spark):
+    rows = []
+    # Made-up order rows for the test: every unit variant, bad numbers, blanks.
+    for i, (value, unit) in enumerate([("2", "kg"), ("3", "KG"), ("500", "g"), ("10", "lb"),
+                                       ("1", "\\N"), ("1", ""), ("n/a", "kg"), (" 4 ", "kg")]):
+        rec = {f: "x" for f in ORDER_FIELDS}
+        rec.update(id=str(i), route_id="R1", status="DELIVERED", weight_value=value,
+                   weight_unit=unit)
+        rows.append(tuple(rec[f] for f in ORDER_FIELDS))
+    df = spark.createDataFrame(rows, ", ".join(f"{f} string" for f in ORDER_FIELDS))
+    r = orders.route_status(df).collect()[0]
+    assert (r.route_id, r.status, r.n_orders, r.n_without_weight) == ("R1", "DELIVERED", 8, 3)
+    assert abs(r.weight_kg - (2 + 3 + 0.5 + 4.5359237 + 4)) < 1e-9
