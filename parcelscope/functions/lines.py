@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 def field_array(line) -> Column:
     """The line's fields as an array, trailing empty fields removed."""
     line = F.col(line) if isinstance(line, str) else line
-    # \z is the absolute end of the text, so a trailing carriage return stays
-    # a (non-empty) last field.
-    stripped = F.regexp_replace(line, r",+\z", "")
+    # Trailing commas only: a trailing carriage return stays a (non-empty)
+    # last field.
+    stripped = F.rtrim(line, F.lit(","))
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, ",", -1))
 
