@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions.cells import CELL_WIDTH, cell, has_cell
 from parcelscope.functions.text import MISSING, enforce
+from parcelscope.operators.sizing import bounded_broadcast
 from parcelscope.schemas import LOCATION_FIELDS
 
-# Upper bounds for broadcasting the location side of a match.
-BROADCAST_MAX_ROWS = 2_000_000
-BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 # Copies of the location side when a stream must shuffle-join: the busiest
 # cell is split across this many tasks (batch joins rely on adaptive
 # skew-join splitting instead).
@@ -99,25 +97,6 @@ def truncate_locations(locations: DataFrame, on_error: str = "fail",
                                 "longitude": cell("longitude", width)})
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                      max_bytes: int = BROADCAST_MAX_BYTES) -> tuple[DataFrame, bool]:
-    """Mark ``df`` for broadcast only if a measured size check allows it.
-
-    The check is one distributed aggregate -- row count and text bytes,
-    combined per partition -- so no task gathers the rows themselves.  Above
-    either bound the side stays a normal join input and Spark shuffles it.
-    Streaming DataFrames are never broadcast by this helper.
-    """
-    if df.isStreaming:
-        return df, False
-    size = F.coalesce(F.sum(F.octet_length(F.concat_ws("\u0001", *[
-        F.col(c).cast("string") for c in df.columns]))), F.lit(0))
-    n, nbytes = df.agg(F.count(F.lit(1)), size).first()
-    if n <= max_rows and nbytes <= max_bytes:
-        return F.broadcast(df), True
-    return df, False
-
-
 def cell_join(locations: DataFrame, readings: DataFrame, on_error: str = "fail",
               width: int = CELL_WIDTH, event_extra=(), broadcast_check: bool = True,
               salt: int | None = None) -> DataFrame:

@@ -121,12 +121,26 @@ def redelivered_readings(readings_df: DataFrame) -> DataFrame:
     """Readings received more than once: same id and same 23 fields.
 
     One row per repeated reading with its copies, the first arrival number
-    and the first and last arrival time.  Grouping on the full record
-    spreads even the busiest shipment over its distinct readings.
+    and the first and last arrival time.
+
+    Two phases keep the shuffle narrow: readings are first counted per
+    (id, two hashes of the whole record), which moves only those keys;
+    then only readings whose key occurs more than once -- a small share --
+    are grouped by their exact fields.  A hash collision can only add a
+    candidate, which the exact grouping then rejects, so the result is
+    exact.  The candidate keys are broadcast after a size check.
     """
+    from parcelscope.operators.sizing import bounded_broadcast
     from parcelscope.schemas import READING_FIELDS
 
-    return (readings_df.groupBy(*READING_FIELDS)
+    keyed = readings_df.select("seq", "arrival_ts", *READING_FIELDS,
+                               F.xxhash64(*READING_FIELDS).alias("_h1"),
+                               F.hash(*READING_FIELDS).alias("_h2"))
+    candidates = (keyed.groupBy("id", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+                  .filter(F.col("_n") > 1).select("id", "_h1", "_h2"))
+    candidates, _ = bounded_broadcast(candidates)
+    suspects = keyed.join(candidates, ["id", "_h1", "_h2"], "left_semi")
+    return (suspects.groupBy(*READING_FIELDS)
             .agg(F.count(F.lit(1)).alias("n_copies"), F.min("seq").alias("first_seq"),
                  F.min("arrival_ts").alias("first_arrival_ts"),
                  F.max("arrival_ts").alias("last_arrival_ts"))
