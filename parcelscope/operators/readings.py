@@ -117,6 +117,25 @@ def reading_quarantine(readings: DataFrame) -> DataFrame:
             .select("seq", "p.problem", "p.value"))
 
 
+def _redelivery_candidates(readings_df: DataFrame):
+    """Readings keyed by (id, two hashes of the 23 fields), and the keys that
+    occur more than once.
+
+    Only the narrow keys are shuffled to find repeats; a hash collision can
+    only add a candidate, never hide a repeat.  The candidate keys are
+    broadcast after a size check, else joined by a shuffle.
+    """
+    from parcelscope.operators.sizing import bounded_broadcast
+    from parcelscope.schemas import READING_FIELDS
+
+    keyed = readings_df.withColumns({"_h1": F.xxhash64(*READING_FIELDS),
+                                     "_h2": F.hash(*READING_FIELDS)})
+    candidates = (keyed.groupBy("id", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+                  .filter(F.col("_n") > 1).select("id", "_h1", "_h2"))
+    candidates, _ = bounded_broadcast(candidates)
+    return keyed, candidates
+
+
 def redelivered_readings(readings_df: DataFrame) -> DataFrame:
     """Readings received more than once: same id and same 23 fields.
 
@@ -126,19 +145,12 @@ def redelivered_readings(readings_df: DataFrame) -> DataFrame:
     Two phases keep the shuffle narrow: readings are first counted per
     (id, two hashes of the whole record), which moves only those keys;
     then only readings whose key occurs more than once -- a small share --
-    are grouped by their exact fields.  A hash collision can only add a
-    candidate, which the exact grouping then rejects, so the result is
-    exact.  The candidate keys are broadcast after a size check.
+    are grouped by their exact fields, so the result is exact.
     """
-    from parcelscope.operators.sizing import bounded_broadcast
     from parcelscope.schemas import READING_FIELDS
 
-    keyed = readings_df.select("seq", "arrival_ts", *READING_FIELDS,
-                               F.xxhash64(*READING_FIELDS).alias("_h1"),
-                               F.hash(*READING_FIELDS).alias("_h2"))
-    candidates = (keyed.groupBy("id", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
-                  .filter(F.col("_n") > 1).select("id", "_h1", "_h2"))
-    candidates, _ = bounded_broadcast(candidates)
+    keyed, candidates = _redelivery_candidates(
+        readings_df.select("seq", "arrival_ts", *READING_FIELDS))
     suspects = keyed.join(candidates, ["id", "_h1", "_h2"], "left_semi")
     return (suspects.groupBy(*READING_FIELDS)
             .agg(F.count(F.lit(1)).alias("n_copies"), F.min("seq").alias("first_seq"),
@@ -147,3 +159,33 @@ def redelivered_readings(readings_df: DataFrame) -> DataFrame:
             .filter(F.col("n_copies") > 1)
             .select("id", "type", "shipment_number", "n_copies", "first_seq",
                     "first_arrival_ts", "last_arrival_ts"))
+
+
+def later_copies(readings_df: DataFrame) -> DataFrame:
+    """Arrival numbers (``seq``) of re-delivered copies.
+
+    Of the readings that share an id and all 23 fields, every one but the
+    first to arrive (ties broken by arrival number) is a later copy.  Only
+    candidates of the narrow (id, hashes) pass are grouped by their exact
+    fields, and the first copy is taken with a minimum, which combines per
+    partition, so a reading delivered very many times still spreads over
+    the tasks that read it.  ``seq`` must identify a reading.
+    """
+    from parcelscope.schemas import READING_FIELDS
+
+    keyed, candidates = _redelivery_candidates(
+        readings_df.select("seq", "arrival_ts", *READING_FIELDS))
+    suspects = keyed.join(candidates, ["id", "_h1", "_h2"], "left_semi")
+    firsts = (suspects.groupBy(*READING_FIELDS)
+              .agg(F.min(F.struct("arrival_ts", "seq")).alias("_first"))
+              .select(F.col("_first.seq").alias("seq")))
+    return suspects.select("seq").join(firsts, "seq", "left_anti")
+
+
+def first_deliveries(readings_df: DataFrame) -> DataFrame:
+    """The readings without their re-delivered copies, with the input's
+    columns; the copies are broadcast after a size check, else shuffled."""
+    from parcelscope.operators.sizing import bounded_broadcast
+
+    copies, _ = bounded_broadcast(later_copies(readings_df))
+    return readings_df.join(copies, "seq", "left_anti").select(*readings_df.columns)

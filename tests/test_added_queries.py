@@ -50,6 +50,28 @@ def test_redelivered_readings(spark):
     assert r.last_arrival_ts - r.first_arrival_ts == dt.timedelta(minutes=4)
 
 
+def test_first_deliveries_drop_later_copies(spark):
+    base = dt.datetime(2026, 3, 2, 6, 0, 0)
+    fields = {f: "\\N" for f in READING_FIELDS}
+    # Made-up readings for the test: one reading delivered three times, a
+    # near copy that differs in one field, two copies arriving together,
+    # and a reading with a null field delivered twice.
+    same = dict(fields, id="7", type="GPS_EVENT", shipment_number="S1", speed="10")
+    near = dict(same, speed="11")
+    tied = dict(same, id="8")
+    holey = dict(same, id="9", altitude=None)
+    rows = [(5, base + dt.timedelta(seconds=30), same), (1, base, same),
+            (9, base + dt.timedelta(minutes=4), same), (2, base, near),
+            (12, base, tied), (11, base, tied), (20, base, holey),
+            (21, base + dt.timedelta(seconds=1), holey)]
+    df = spark.createDataFrame(
+        [(seq, ts, *[rec[f] for f in READING_FIELDS]) for seq, ts, rec in rows],
+        "seq bigint, arrival_ts timestamp, " + ", ".join(f"{f} string" for f in READING_FIELDS))
+    got = readings.first_deliveries(df)
+    assert got.columns == df.columns
+    assert sorted(r.seq for r in got.collect()) == [1, 2, 11, 20]
+
+
 def test_command_line_lists_queries(capsys):
     cli_main(["query", "--list"])
     listed = capsys.readouterr().out.split()
