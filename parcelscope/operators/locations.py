@@ -161,20 +161,20 @@ def match_counts(pairs: DataFrame) -> DataFrame:
         F.countDistinct("event_shipment_number").alias("n_shipments"))
 
 
-def approx_shipments(pairs: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_shipments(pairs: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per location: an estimate of distinct shipments with bounded memory.
 
-    A HyperLogLog++ sketch per location; ``rsd`` is the relative standard
-    deviation (0.01 keeps the error within 5 % with overwhelming odds).
-    Pairs are first reduced to distinct (location, shipment) on the map
-    side -- the busiest cell collapses to its distinct shipments -- and
-    then placed by location, so each location builds exactly one sketch
-    instead of one per partition.
+    A HyperLogLog sketch per location with ``2**lg_config_k`` buckets; at
+    14 the relative standard error is about 0.8 %, so the 5 % bound is about
+    six standard errors.  Sketches are built per partition on the map side
+    and merged per location, so only sketches are shuffled -- never the
+    readings or their distinct shipments -- and the busiest cell costs one
+    sketch per task.  A sketch stays a short list of hashes while it has
+    seen few shipments, and never outgrows 2**lg_config_k bytes.
     """
-    seen = (pairs.select("doc_id", "event_shipment_number").distinct()
-            .repartition("doc_id"))
-    return seen.groupBy("doc_id").agg(
-        F.approx_count_distinct("event_shipment_number", rsd).alias("approx_shipments"))
+    sketch = F.hll_sketch_agg("event_shipment_number", lg_config_k)
+    return pairs.groupBy("doc_id").agg(
+        F.hll_sketch_estimate(sketch).alias("approx_shipments"))
 
 
 def shipments_at_locations(pairs: DataFrame, time_col: str = "event_arrival_ts") -> DataFrame:

@@ -18,3 +18,20 @@ def test_approx_shipments_within_bound(spark, sf001):
         assert r.exact is not None and r.approx_shipments is not None, r
         assert r.approx_shipments >= 1
         assert abs(r.approx_shipments - r.exact) <= max(1, 0.05 * r.exact), r
+
+
+def test_approx_shipments_large_and_small_places(spark):
+    # Made-up pairs: a hub seeing 60,000 shipments twice each, a depot
+    # seeing three shipments many times.
+    hub = (spark.range(0, 120_000, numPartitions=8)
+           .select(F.lit("hub").alias("doc_id"),
+                   F.concat(F.lit("S"), F.pmod(F.col("id"), F.lit(60_000)).cast("string"))
+                   .alias("event_shipment_number")))
+    depot = (spark.range(0, 3_000, numPartitions=4)
+             .select(F.lit("depot").alias("doc_id"),
+                     F.concat(F.lit("S"), F.pmod(F.col("id"), F.lit(3)).cast("string"))
+                     .alias("event_shipment_number")))
+    got = {r.doc_id: r.approx_shipments
+           for r in locations.approx_shipments(hub.unionByName(depot)).collect()}
+    assert got["depot"] == 3
+    assert abs(got["hub"] - 60_000) <= 0.05 * 60_000
