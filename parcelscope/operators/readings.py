@@ -123,7 +123,9 @@ def _redelivery_candidates(readings_df: DataFrame):
 
     Only the narrow keys are shuffled to find repeats; a hash collision can
     only add a candidate, never hide a repeat.  The candidate keys are
-    broadcast after a size check, else joined by a shuffle.
+    stored in the checkpoint folder, so the pass over every reading runs
+    once for both the size check and the join; they are broadcast if the
+    check allows it, else joined by a shuffle.
     """
     from parcelscope.operators.sizing import bounded_broadcast
     from parcelscope.schemas import READING_FIELDS
@@ -131,7 +133,7 @@ def _redelivery_candidates(readings_df: DataFrame):
     keyed = readings_df.withColumns({"_h1": F.xxhash64(*READING_FIELDS),
                                      "_h2": F.hash(*READING_FIELDS)})
     candidates = (keyed.groupBy("id", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
-                  .filter(F.col("_n") > 1).select("id", "_h1", "_h2"))
+                  .filter(F.col("_n") > 1).select("id", "_h1", "_h2").checkpoint())
     candidates, _ = bounded_broadcast(candidates)
     return keyed, candidates
 
