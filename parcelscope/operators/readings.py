@@ -186,8 +186,9 @@ def later_copies(readings_df: DataFrame) -> DataFrame:
 
 def first_deliveries(readings_df: DataFrame) -> DataFrame:
     """The readings without their re-delivered copies, with the input's
-    columns; the copies are broadcast after a size check, else shuffled."""
+    columns.  The copies are stored once in the checkpoint folder, then
+    broadcast after a size check, else shuffled."""
     from parcelscope.operators.sizing import bounded_broadcast
 
-    copies, _ = bounded_broadcast(later_copies(readings_df))
+    copies, _ = bounded_broadcast(later_copies(readings_df).checkpoint())
     return readings_df.join(copies, "seq", "left_anti").select(*readings_df.columns)
