@@ -97,3 +97,44 @@ def test_hot_cell_spreads_when_places_are_not_broadcast(spark):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def test_hot_copy_group_is_combined_before_the_shuffle(spark):
+    from parcelscope.operators import readings
+    # Made-up readings: one reading delivered 1,000 times (a third of all
+    # rows), a few delivered twice, the rest once.
+    rnd = random.Random(11)
+    rows, expected = [], set()
+    hot = {f: "\\N" for f in READING_FIELDS}
+    hot.update(id="H", type="GPS_EVENT", shipment_number="S1", speed="12")
+    first_hot = None
+    for i in range(3000):
+        ts = BASE + dt.timedelta(milliseconds=rnd.randrange(600_000))
+        if i % 3 == 0:
+            rec = hot
+        else:
+            rec = {f: "\\N" for f in READING_FIELDS}
+            rid = i // 2 if i < 40 else i
+            rec.update(id=str(rid), type="GPS_EVENT", shipment_number=f"S{rid % 7}", speed="5")
+        rows.append((i, ts, *[rec[f] for f in READING_FIELDS]))
+        if rec is hot and (first_hot is None or (ts, i) < first_hot):
+            first_hot = (ts, i)
+    schema = "seq bigint, arrival_ts timestamp, " + ", ".join(f"{f} string" for f in READING_FIELDS)
+    df = spark.createDataFrame(rows, schema)
+    # Brute force: every reading after the first of its exact record.
+    firsts = {}
+    for seq, ts, *fields in rows:
+        key = tuple(fields)
+        if key in firsts:
+            prev = firsts[key]
+            expected.add(max(prev, (ts, seq))[1])
+            firsts[key] = min(prev, (ts, seq))
+        else:
+            firsts[key] = (ts, seq)
+    later = readings.later_copies(df)
+    got = {r.seq for r in later.collect()}
+    assert got == expected
+    assert len(got) > 999 and first_hot[1] not in got
+    plan = later._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan
+    assert "Window" not in plan
