@@ -289,8 +289,14 @@ def damaged_parcel_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stored_summary(spark, folder):
     # Both sides of the pattern join read the summaries; storing them once in
-    # the shared checkpoint folder spares a second scan of the readings.
-    return _summary(spark, folder).checkpoint(eager=True)
+    # the shared checkpoint folder spares a second scan of the readings.  Only
+    # the windows either side can use, and the four columns it reads, are
+    # stored.
+    high = (windows.above("avg_speed", windows.SPEED_LIMIT)
+            | windows.above("last_altitude", windows.ALTITUDE_LIMIT))
+    return (_summary(spark, folder).filter(high)
+            .select("shipment_number", "window_end", "avg_speed", "last_altitude")
+            .checkpoint(eager=True))
 
 
 def flight_pattern(spark: SparkSession, folder: str) -> DataFrame:
