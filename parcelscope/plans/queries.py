@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.operators import alerts, counts, lines, locations, orders, patterns, readings, windows
-from parcelscope.operators.sizing import bounded_broadcast
 from parcelscope.session import new_work_folder
 from parcelscope.sources.feed import read_table
 from parcelscope.sources.textlines import read_text_lines, write_text_lines
@@ -256,24 +255,8 @@ def drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_alerts_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
-    """Drop alerts with re-delivered copies of readings ignored.
-
-    A pair depends only on its two readings, so the pairs of the
-    de-duplicated readings are the pairs whose readings are both first
-    deliveries: the pattern runs on the narrow reading columns, and pairs
-    with a later copy at either end are removed.  Copies share the event
-    type, so only orientation and acceleration readings are checked; the
-    copies found are stored once in the checkpoint folder, because both
-    sides of the pattern are filtered by them.
-    """
-    telemetry = _telemetry(spark, folder)
-    kinds = telemetry.filter(F.col("type").contains(readings.ORIENTATION_EVENT)
-                             | F.col("type").contains(readings.ACCELERATION_EVENT))
-    copies, _ = bounded_broadcast(readings.later_copies(kinds).checkpoint())
-    pairs = (patterns.drop_pattern(telemetry)
-             .join(copies.withColumnRenamed("seq", "first_seq"), "first_seq", "left_anti")
-             .join(copies.withColumnRenamed("seq", "second_seq"), "second_seq", "left_anti"))
-    return alerts.drop_alerts(pairs)
+    """Drop alerts with re-delivered copies of readings ignored."""
+    return alerts.drop_alerts(patterns.drop_pattern_without_copies(_telemetry(spark, folder)))
 
 
 def drop_alert_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,6 +72,30 @@ def test_first_deliveries_drop_later_copies(spark):
     assert sorted(r.seq for r in got.collect()) == [1, 2, 11, 20]
 
 
+def test_drop_pattern_ignores_redelivered_copies(spark):
+    from parcelscope.operators import patterns
+    base = dt.datetime(2026, 3, 2, 6, 0, 0)
+    fields = {f: "\\N" for f in READING_FIELDS}
+    # Made-up readings: an orientation reading and an acceleration reading
+    # 2 s later, each re-delivered within the 3 s limit; a near copy of the
+    # acceleration reading (one field differs) is a reading of its own.
+    turn = dict(fields, id="1", type="ORIENTATION_SENSOR_EVENT", shipment_number="S1")
+    jolt = dict(fields, id="2", type="ACCELERATION_SENSOR_EVENT", shipment_number="S1")
+    other = dict(jolt, acceleration="9.81")
+    rows = [(1, base, turn), (2, base + dt.timedelta(seconds=1), turn),
+            (3, base + dt.timedelta(seconds=2), jolt),
+            (4, base + dt.timedelta(milliseconds=2500), jolt),
+            (5, base + dt.timedelta(milliseconds=2700), other)]
+    df = spark.createDataFrame(
+        [(seq, ts, *[rec[f] for f in READING_FIELDS]) for seq, ts, rec in rows],
+        "seq bigint, arrival_ts timestamp, " + ", ".join(f"{f} string" for f in READING_FIELDS))
+    raw = {(r.first_seq, r.second_seq) for r in patterns.drop_pattern(df).collect()}
+    assert raw == {(a, b) for a in (1, 2) for b in (3, 4, 5)}
+    kept = {(r.first_seq, r.second_seq)
+            for r in patterns.drop_pattern_without_copies(df).collect()}
+    assert kept == {(1, 3), (1, 5)}
+
+
 def test_command_line_lists_queries(capsys):
     cli_main(["query", "--list"])
     listed = capsys.readouterr().out.split()
