@@ -96,14 +96,19 @@ def location_match_job(spark: SparkSession, documents_path: str, readings_path:
     ``seq``, latitude, longitude and shipment of a delimited readings
     export; logs a preview of the first ``preview_rows`` cut readings;
     writes every match as a comma-separated text line.
+
+    With a preview, the export is parsed once: the positioned readings with
+    cut coordinates (four narrow columns) are stored in the checkpoint
+    folder, and both the preview and the match read them.  Cutting is
+    idempotent, so the match cuts the stored cells to themselves.
     """
     docs = query_documents(spark, documents_path, GERMANY_QUERY, fmt=fmt)
     readings = (read_delimited(spark, readings_path, READING_EXPORT_SCHEMA)
                 .select(F.col("seq").cast("long").alias("seq"), "latitude", "longitude",
                         "shipment_number"))
     if preview_rows:
-        preview = locations.first_readings(
-            locations.truncate_coordinates(readings, on_error), preview_rows)
+        readings = locations.truncate_coordinates(readings, on_error).checkpoint()
+        preview = locations.first_readings(readings, preview_rows)
         for row in preview.collect():
             log.info("preview: %s", ",".join(str(v) for v in row))
     pairs = locations.cell_join(docs, readings, on_error)

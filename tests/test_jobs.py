@@ -81,6 +81,8 @@ def test_location_jobs(spark):
     german = jobs.german_locations_job(spark, f"{work}/docs", f"{work}/g1", on_error="drop")
     assert [r.line for r in german.collect()] == [
         "Hub Süd Weg 1 01234 Stadt S GERMANY 50.917 10.568"]
+    with pytest.raises(Exception, match="invalid coordinates"):
+        jobs.location_match_job(spark, f"{work}/docs", f"{work}/readings", f"{work}/m0")
     pairs = jobs.location_match_job(spark, f"{work}/docs", f"{work}/readings", f"{work}/m",
                                     on_error="drop")
     got = sorted((r.doc_id, r.event_seq, r.event_latitude, r.event_longitude) for r in pairs.collect())
