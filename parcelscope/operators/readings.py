@@ -171,13 +171,17 @@ def later_copies(readings_df: DataFrame) -> DataFrame:
     candidates of the narrow (id, hashes) pass are grouped by their exact
     fields, and the first copy is taken with a minimum, which combines per
     partition, so a reading delivered very many times still spreads over
-    the tasks that read it.  ``seq`` must identify a reading.
+    the tasks that read it.  The candidates -- a small share of the
+    readings -- are stored once in the checkpoint folder, because both the
+    grouping and the final anti-join read them.  ``seq`` must identify a
+    reading.
     """
     from parcelscope.schemas import READING_FIELDS
 
     keyed, candidates = _redelivery_candidates(
         readings_df.select("seq", "arrival_ts", *READING_FIELDS))
-    suspects = keyed.join(candidates, ["id", "_h1", "_h2"], "left_semi")
+    suspects = (keyed.join(candidates, ["id", "_h1", "_h2"], "left_semi")
+                .select("seq", "arrival_ts", *READING_FIELDS).checkpoint())
     firsts = (suspects.groupBy(*READING_FIELDS)
               .agg(F.min(F.struct("arrival_ts", "seq")).alias("_first"))
               .select(F.col("_first.seq").alias("seq")))
