@@ -75,3 +75,9 @@ def test_salted_cell_join_keeps_every_pair(spark, sf001):
     salted = locations.cell_join(places, readings, "drop", broadcast_check=False, salt=5)
     assert salted.columns == plain.columns
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_approx_shipments_shuffles_partial_sketches_once(spark, sf001):
+    plan = plan_of(Q.location_shipments_approx(spark, sf001))
+    assert "partial_hll_sketch_agg" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
