@@ -34,6 +34,15 @@ def missing_provider_count(readings: DataFrame) -> DataFrame:
     return readings.agg(F.count_if(is_missing_marker("provider")).alias("n_missing"))
 
 
+def provider_profile(readings: DataFrame) -> DataFrame:
+    """Per event type text: readings, and readings whose provider is exactly
+    ``\\N`` or ``""``.  Summing the second column gives
+    :func:`missing_provider_count`, so one pass serves both reports."""
+    return readings.groupBy("type").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count_if(is_missing_marker("provider")).alias("n_missing_provider"))
+
+
 def most_frequent(counts: DataFrame, key: str, count_col: str) -> DataFrame:
     """The key or keys with the largest count; ties all appear.
 

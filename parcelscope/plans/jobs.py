@@ -13,8 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.functions.text import is_missing_marker
 from parcelscope.operators import locations
+from parcelscope.operators.counts import provider_profile
 from parcelscope.operators.locations import LOCATION_FIELDS
 from parcelscope.schemas import ORDER_SCHEMA, READING_FIELDS, text_schema
 from parcelscope.sources.delimited import read_delimited, read_masked
@@ -62,11 +62,10 @@ def event_profile_job(spark: SparkSession, readings_path: str, output_path: str)
     """
     readings = read_delimited(spark, readings_path, READING_EXPORT_SCHEMA).select("type", "provider")
     # One row per distinct type: small enough to keep for the two outputs.
-    per_type = readings.groupBy("type").agg(
-        F.count(F.lit(1)).alias("n_events"),
-        F.count_if(is_missing_marker("provider")).alias("_missing")).cache()
+    per_type = provider_profile(readings).cache()
     counts = per_type.select("type", "n_events")
-    missing = per_type.agg(F.coalesce(F.sum("_missing"), F.lit(0)).cast("long").alias("n_missing"))
+    missing = per_type.agg(F.coalesce(F.sum("n_missing_provider"), F.lit(0)).cast("long")
+                           .alias("n_missing"))
     write_text_lines(counts, f"{output_path}/event_types", sep=",")
     write_text_lines(missing, f"{output_path}/missing_provider")
     per_type.unpersist()

@@ -129,6 +129,11 @@ def event_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.event_type_counts(_telemetry(spark, folder))
 
 
+def missing_provider_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings and readings lacking a provider, per event type."""
+    return counts.provider_profile(_telemetry(spark, folder))
+
+
 def most_frequent_event_type(spark: SparkSession, folder: str) -> DataFrame:
     """The event type (or tied types) occurring most often."""
     return counts.most_frequent(event_type_counts(spark, folder), "type", "n_events")

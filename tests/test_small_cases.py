@@ -186,3 +186,16 @@ def test_missing_provider_count_on_empty_input(spark):
     from parcelscope.operators import counts
     df = reading_rows(spark, [(1, 0, "S1", G, "1", "1", "gps")]).filter(F.lit(False))
     assert counts.missing_provider_count(df).collect()[0].n_missing == 0
+
+
+def test_provider_profile_by_exact_type(spark):
+    from parcelscope.operators import counts
+    # Made-up (type, provider) pairs: quoted and lower-case types are their
+    # own types; only exactly \N or two double quotes count as missing.
+    rows = [("GPS_EVENT", "\\N"), ("GPS_EVENT", '""'), ("GPS_EVENT", "gps"),
+            ('"GPS_EVENT"', ""), ("gps_event", " \\N"), ("\\N", "\\N")]
+    df = spark.createDataFrame(rows, "type string, provider string")
+    got = {r.type: (r.n_events, r.n_missing_provider)
+           for r in counts.provider_profile(df).collect()}
+    assert got == {"GPS_EVENT": (3, 2), '"GPS_EVENT"': (1, 0), "gps_event": (1, 0),
+                   "\\N": (1, 1)}
