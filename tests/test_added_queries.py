@@ -96,6 +96,24 @@ def test_drop_pattern_ignores_redelivered_copies(spark):
     assert kept == {(1, 3), (1, 5)}
 
 
+def test_no_copies_leaves_readings_and_pairs_alone(spark):
+    from parcelscope.operators import patterns
+    base = dt.datetime(2026, 3, 2, 6, 0, 0)
+    fields = {f: "\\N" for f in READING_FIELDS}
+    # Made-up readings for the test, each delivered once.
+    kinds = ["ORIENTATION_SENSOR_EVENT", "ACCELERATION_SENSOR_EVENT"]
+    rows = [(i, base + dt.timedelta(milliseconds=700 * i),
+             dict(fields, id=str(i), type=kinds[i % 2], shipment_number=f"S{i % 4 // 2}"))
+            for i in range(12)]
+    df = spark.createDataFrame(
+        [(seq, ts, *[rec[f] for f in READING_FIELDS]) for seq, ts, rec in rows],
+        "seq bigint, arrival_ts timestamp, " + ", ".join(f"{f} string" for f in READING_FIELDS))
+    assert readings.later_copies(df).count() == 0
+    assert readings.first_deliveries(df).count() == 12
+    raw = sorted(patterns.drop_pattern(df).collect())
+    assert raw and sorted(patterns.drop_pattern_without_copies(df).collect()) == raw
+
+
 def test_command_line_lists_queries(capsys):
     cli_main(["query", "--list"])
     listed = capsys.readouterr().out.split()
