@@ -65,8 +65,8 @@ def mix_documents(docs: DataFrame, weights: tuple = WEIGHTS, slopes: tuple = SLO
     ``text`` are used): ``doc_id``, ``source``, ``size`` in words,
     ``source_size``, ``target``, ``taken`` (words, repeats counted; the last
     document of a source's stream is cut at the target), ``copies`` (how
-    often the mix begins the document) and ``position`` (0 to 1, where in
-    training it first comes; null if never).  A null or empty text has size
+    often the mix begins the document) and ``positions`` (0 to 1, where in
+    training each copy comes).  A null or empty text has size
     0 and is never taken.
     """
     sizes = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source",
@@ -87,10 +87,11 @@ def mix_documents(docs: DataFrame, weights: tuple = WEIGHTS, slopes: tuple = SLO
     start = F.col("before") + F.sum("size").over(inside) - F.col("size")
     whole = F.expr("CASE WHEN source_size > 0 THEN cast(floor(round(target) / source_size) as long) "
                    "ELSE 0 END")
-    slope, at = F.col("slope"), (F.col("start") + F.col("size") / 2) / F.greatest("target", F.lit(1.0))
-    # The part of the target due by time t is t (1 - slope) + slope t^2.
-    time = F.when(slope == 0, at).otherwise(
-        (slope - 1 + F.sqrt((1 - slope) * (1 - slope) + 4 * slope * at)) / (2 * slope))
+    # By time t, t (1 - slope) + slope t^2 of the target is due.
+    due = "least((k * source_size + start + size / 2.0D) / greatest(target, 1.0D), 1.0D)"
+    times = F.expr(f"""transform(filter(sequence(0, {repeats}), k -> k < copies), k -> CASE
+        WHEN slope = 0 THEN {due}
+        ELSE (slope - 1 + sqrt((1 - slope) * (1 - slope) + 4 * slope * {due})) / (2 * slope) END)""")
     return (placed.join(runs, ["number", "run"]).withColumn("start", start)
             .withColumn("whole", whole)
             .withColumn("left", F.round("target").cast("long") - F.col("whole") * F.col("source_size")
@@ -100,4 +101,17 @@ def mix_documents(docs: DataFrame, weights: tuple = WEIGHTS, slopes: tuple = SLO
             .select("doc_id", "source", "size", "source_size", "target",
                     (F.col("whole") * F.col("size") + F.greatest(F.lit(0), F.least("size", "left")))
                     .cast("long").alias("taken"), F.col("copies").cast("long").alias("copies"),
-                    F.when(F.col("copies") > 0, F.least(time, F.lit(1.0))).alias("position")))
+                    times.alias("positions")))
+
+
+def arrange(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as the mix takes them: whole, as often as it begins
+    them, sorted by their places in training."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    taken, _ = bounded_broadcast(mix.where("copies > 0").select(
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"),
+        "positions").dropDuplicates(["_id", "_source", "_size"]))
+    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))
+                      & F.col("source").eqNullSafe(F.col("_source")) & (size == F.col("_size")))
+            .select(*docs.columns, F.explode("positions").alias("_position"))
+            .orderBy("_position").drop("_position"))

@@ -123,3 +123,17 @@ def judge_quality(docs: DataFrame, model: boosted_trees.Trees,
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         judge, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS)
         + ", base_failed boolean, quality double, kept boolean")
+
+
+def keep_good(docs: DataFrame, model: boosted_trees.Trees,
+              keep_from: float = KEEP_FROM) -> DataFrame:
+    """The rows of ``docs`` that pass, with all their columns."""
+    text = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = text_counts(batch.column(text))
+            good = model.probability(features(counts)) >= keep_from
+            yield batch.filter(pa.array(good & ~base_failed(counts)))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -3,15 +3,15 @@ tables (``documents``, ``pages``, ``labels``, ``benchmark``)."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm import jaccard_join, mixing, quality, secrets_scan, token_files, tokens
-from parcelscope.llm import toxicity, url_filter
+from parcelscope.llm import (decontamination, jaccard_join, mixing, quality, secrets_scan,
+                             token_files, tokens, toxicity, url_filter)
 from parcelscope.session import new_work_folder
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -39,12 +39,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(pages, outcomes, URL_RULES)
 
 
-def token_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode all documents, write them as token files, and describe what the
-    files hold: each document's first place, token count and checksum."""
+def encoded(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write all documents as token files and describe what the files hold:
+    each document's first place, token count and checksum."""
     path = new_work_folder(spark, "token-files")
-    ids = tokens.token_ids(_table(spark, folder, "documents"), tokens.read_vocabulary(VOCABULARY),
-                           END_ID)
+    ids = tokens.token_ids(docs, tokens.read_vocabulary(VOCABULARY), END_ID)
     token_files.write_token_files(ids, path, VOCABULARY_SIZE)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,6 +56,11 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token files, described document by document."""
+    return encoded(spark, _table(spark, folder, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's statistics and whether it is worth keeping."""
     docs = _table(spark, folder, "documents")
@@ -94,4 +98,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What the training mix takes of every document, in training order."""
     return mixing.mix_documents(_table(spark, folder, "documents")).select(
-        "doc_id", "size", "source_size", "target", "taken", "copies", "position").orderBy("position")
+        "doc_id", "size", "source_size", "target", "taken", "copies", "positions",
+    ).orderBy(F.try_element_at("positions", F.lit(1)))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, also with other numbers or names."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"),
+                                      _table(spark, folder, "benchmark"))
