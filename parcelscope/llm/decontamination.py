@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.llm.storage import stored
+from parcelscope.llm.storage import computed_once, stored
 from parcelscope.operators.sizing import bounded_broadcast
 
 WINDOW = 8
@@ -51,21 +51,12 @@ def _template(bare: str, words: str) -> Column:
         ELSE lower(w) END)""")
 
 
-def _once(docs: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is computed once per row.
-
-    Functions over array elements refer to whole arrays; as a plain column,
-    such an array would be computed again for every element.
-    """
-    return docs.select("*", F.inline(F.array(F.struct(value.alias(name)))))
-
-
 def with_template(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``bare`` (words without marks) and ``template``, of equal length,
     in place of the text."""
-    docs = _once(docs, "words", _words(text)).drop(text)
-    docs = _once(docs, "bare", _bare("words"))
-    return _once(docs, "template", _template("bare", "words")).drop("words")
+    docs = computed_once(docs, "words", _words(text)).drop(text)
+    docs = computed_once(docs, "bare", _bare("words"))
+    return computed_once(docs, "template", _template("bare", "words")).drop("words")
 
 
 def _windows(docs: DataFrame, *keep: str) -> DataFrame:
@@ -102,13 +93,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED)
     item_side, _ = bounded_broadcast(items.select("item_id", F.col("bare").alias("item_bare"),
                                                   F.col("template").alias("item_template")))
     near = with_template(docs.join(found, "doc_id")).join(item_side, "item_id")
-    aligned = _once(near, "met", F.expr("""filter(transform(sequence(1, size(item_template)), i ->
+    aligned = computed_once(near, "met", F.expr("""filter(transform(sequence(1, size(item_template)), i ->
         CASE WHEN place + i > 0 AND place + i <= size(template)
               AND item_template[i - 1] = template[place + i - 1]
              THEN struct(item_template[i - 1] AS kind, lower(item_bare[i - 1]) AS old,
                          lower(bare[place + i - 1]) AS new) END), x -> x IS NOT NULL)"""))
     slots = "array_distinct(filter(met, x -> x.kind IN ('<number>', '<unit>', '<name>')))"
-    return (_once(aligned, "slots", F.expr(slots))
+    return (computed_once(aligned, "slots", F.expr(slots))
             .withColumn("coverage", F.expr("size(met) / size(item_template)"))
             .where(F.col("coverage") >= covered)
             # Each old value stands for one new value, and the other way round.

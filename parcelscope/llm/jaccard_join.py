@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.llm.components import components
-from parcelscope.llm.shingles import WIDTH, mix, shingle_sets
+from parcelscope.llm.shingles import WIDTH, mix, shingle_sets, within
 from parcelscope.llm.storage import stored
 from parcelscope.operators.sizing import bounded_broadcast
 
@@ -88,7 +88,7 @@ def outlines(docs: DataFrame, key: str, text: str, width: int, common: np.ndarra
                 n.append(len(found))
                 one.append(found.sum())
                 two.append(mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum())
-                rare.append(len(found) - int(_within(found, common).sum()))
+                rare.append(len(found) - int(within(found, common).sum()))
                 seeds.append(found[:SEEDS].view(np.int64))
                 sizes = np.bincount((found & np.uint64(PARTS - 1)).astype(np.int64),
                                     minlength=PARTS)
@@ -103,13 +103,6 @@ def outlines(docs: DataFrame, key: str, text: str, width: int, common: np.ndarra
         outline, "id long, n long, one long, two long, rare long, seeds array<long>, spread binary")
 
 
-def _within(values: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Which values a sorted table holds."""
-    if not len(table):
-        return np.zeros(len(values), bool)
-    return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
-
-
 def _prefixes(docs: DataFrame, text: str, width: int, percent: int, common: np.ndarray,
               rank: np.ndarray) -> DataFrame:
     """The front shingles of each set in the global order, with their places."""
@@ -121,7 +114,7 @@ def _prefixes(docs: DataFrame, text: str, width: int, percent: int, common: np.n
                 n = len(found)
                 sizes.append(n)
                 keep = n - -(-n * percent // 100) + 1 if n else 0
-                usual = _within(found, common)
+                usual = within(found, common)
                 front = found[~usual][:keep]
                 if len(front) < keep:
                     rest = found[usual]
@@ -184,7 +177,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, text: str, width: int,
             linked = []
             for x, y in zip(batch.column(2), batch.column(3)):
                 x, y = sorted((np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)), key=len)
-                shared = int(_within(x, y).sum())
+                shared = int(within(x, y).sum())
                 linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
             linked = pa.array(linked, pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(linked),

@@ -49,7 +49,7 @@ def text_counts(texts: pa.Array) -> np.ndarray:
     """One row of ``COUNTS`` for each text; a null text counts as empty."""
     rows = []
     for data, offsets in groups(texts):
-        words, begins = word_hashes(data, offsets, EXACT)
+        words, begins, _ = word_hashes(data, offsets, EXACT)
         whole = data.tobytes()
         for k in range(len(offsets) - 1):
             text = whole[offsets[k]:offsets[k + 1]]

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm import (decontamination, jaccard_join, mixing, quality, secrets_scan,
-                             token_files, tokens, toxicity, url_filter)
+from parcelscope.llm import (decontamination, jaccard_join, licenses, mixing, quality,
+                             secrets_scan, token_files, tokens, toxicity, url_filter)
 from parcelscope.session import new_work_folder
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -61,6 +61,11 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return encoded(spark, _table(spark, folder, "documents"))
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in all documents, with their families."""
+    return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's statistics and whether it is worth keeping."""
     docs = _table(spark, folder, "documents")

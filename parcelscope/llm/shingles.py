@@ -18,11 +18,11 @@ PIECE = 1 << 18
 # and texts are taken in groups of about this many bytes.
 GROUP = 1 << 22
 
-_WHITE = np.zeros(256, bool)
-_WHITE[[9, 10, 11, 12, 13, 32]] = True
+WHITE = np.zeros(256, bool)
+WHITE[[9, 10, 11, 12, 13, 32]] = True
 # A random 64-bit value per byte.  In the second table A-Z share a-z's values.
 EXACT = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-EXACT[_WHITE] = 0
+EXACT[WHITE] = 0
 FOLDED = EXACT.copy()
 FOLDED[65:91] = FOLDED[97:123]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -40,11 +40,11 @@ def _powers(n: int) -> np.ndarray:
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray,
-                table: np.ndarray = FOLDED) -> tuple[np.ndarray, np.ndarray]:
+                table: np.ndarray = FOLDED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash every word of the texts ``data[offsets[i]:offsets[i + 1]]``.
 
-    Returns the hashes in order and, for each text, where its words begin
-    (one more entry than texts).
+    Returns the hashes in order, the number of words before each text (one
+    more entry than texts), and the byte at which each word begins.
     """
     size = len(data)
     hashes, begins = [], []
@@ -53,10 +53,10 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     at = 0
     while at < size:
         end = min(at + PIECE, size)
-        while end < size and not (_WHITE[data[end]] or text_start[end]):
+        while end < size and not (WHITE[data[end]] or text_start[end]):
             end += 1  # a word is never cut
         piece = data[at:end]
-        ink = ~_WHITE[piece]
+        ink = ~WHITE[piece]
         first = ink & text_start[at:end]
         first[0] |= ink[0]
         first[1:] |= ink[1:] & ~ink[:-1]
@@ -69,8 +69,9 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
             begins.append(starts + at)
         at = end
     if not hashes:
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(begins), offsets)
+        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64), np.empty(0, np.int64)
+    places = np.concatenate(begins)
+    return np.concatenate(hashes), np.searchsorted(places, offsets), places
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,8 +100,15 @@ def groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         at = end
 
 
+def within(values: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Which values a sorted table holds."""
+    if not len(table):
+        return np.zeros(len(values), bool)
+    return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
+
+
 def _group_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    words, begins = word_hashes(data, offsets)
+    words, begins, _ = word_hashes(data, offsets)
     windows = np.zeros(max(0, len(words) - width + 1), np.uint64)
     for k in range(width):
         windows = mix(windows + words[k:k + len(windows)] * np.uint64(2 * k + 3))

@@ -1,8 +1,9 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Intermediate results: tables in the cluster's shared folder, and columns."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from parcelscope.session import new_work_folder
 
@@ -16,3 +17,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_work_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def computed_once(docs: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    Functions over array elements refer to whole arrays; as a plain column,
+    such an array would be computed again for every element.
+    """
+    return docs.select("*", F.inline(F.array(F.struct(value.alias(name)))))

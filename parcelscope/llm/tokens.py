@@ -7,7 +7,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# Words a worker remembers before it starts anew, which bounds its memory.
-REMEMBERED = 600_000
+from parcelscope.llm.shingles import EXACT, WHITE, groups, within, word_hashes
+
+# Words, and parts of words, that a worker remembers before it starts anew,
+# which bounds its memory.
+WORDS = 1_500_000
+PARTS = 150_000
 # A word of Latin letters and the ASCII marks after it never share a token
 # with each other.  Apostrophes (contractions) and other scripts are left to
 # the tokenizer as they are.
@@ -38,36 +42,73 @@ class WordTokenizer:
         spec.update(normalizer=None, added_tokens=[],
                     pre_tokenizer=steps["pretokenizers"][-1] if "pretokenizers" in steps else steps)
         self.piece = Tokenizer.from_str(json.dumps(spec))
-        self.known: dict[str, bytes] = {"": b""}
+        self._forget()
+
+    def _forget(self) -> None:
+        # Known words by sorted hash, each with its place among the ids.
+        self.words = np.empty(0, np.uint64)
+        self.starts, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids = np.empty(0, np.uint32)
+        self.parts = {"": b""}
 
-    def _learn(self, tokenizer: Tokenizer, words: set[str]) -> None:
-        words = list(words)
+    @staticmethod
+    def _encoded(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
         for at in range(0, len(words), 10_000):
-            part = words[at:at + 10_000]
-            codes = [c.ids for c in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            codes = [code.ids for code in tokenizer.encode_batch_fast(
+                words[at:at + 10_000], add_special_tokens=False)]
             ids = np.fromiter(chain.from_iterable(codes), "<u4").tobytes()
-            start = 0
-            for word, code in zip(part, codes):
-                self.known[word] = ids[start:start + 4 * len(code)]
-                start += 4 * len(code)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+            ends = list(accumulate(4 * len(code) for code in codes))
+            yield from (ids[a:b] for a, b in zip([0, *ends], ends))
+
+    def _codes(self, words: list[str]) -> list[bytes]:
+        """The ids of new words, sharing work between words with equal parts."""
+        if len(self.parts) > PARTS:
+            self.parts = {"": b""}
+        split = [LETTERS_MARKS.fullmatch(word) for word in words]
+        pairs = [(m[1].lower(), m[2]) if m else None for m in split]
+        new = list(set(chain.from_iterable(filter(None, pairs))).difference(self.parts))
+        self.parts.update(zip(new, self._encoded(self.piece, new)))
+        others = self._encoded(self.whole, [word for word, pair in zip(words, pairs) if not pair])
+        return [self.parts[pair[0]] + self.parts[pair[1]] if pair else next(others)
+                for pair in pairs]
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Remember new words, given with their sorted hashes."""
+        codes = self._codes(words)
+        sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
+        starts = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.append(self.ids, np.frombuffer(b"".join(codes), "<u4"))
+        at = np.searchsorted(self.words, hashes)
+        self.words = np.insert(self.words, at, hashes)
+        self.starts, self.sizes = np.insert(self.starts, at, starts), np.insert(self.sizes, at, sizes)
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
-        known = self.known
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*split).difference(known)
-        pieces = {}
-        for word in new:
-            match = LETTERS_MARKS.fullmatch(word)
-            if match:
-                pieces[word] = match[1].lower(), match[2]
-        self._learn(self.whole, new - pieces.keys())
-        self._learn(self.piece, set(chain.from_iterable(pieces.values())).difference(known))
-        for word, (letters, marks) in pieces.items():
-            known[word] = known[letters] + known[marks]
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        for data, offsets in groups(texts):
+            if len(self.words) > WORDS:
+                self._forget()
+            hashes, begins, places = word_hashes(data, offsets, EXACT)
+            if not len(hashes):
+                yield from [b""] * (len(offsets) - 1)
+                continue
+            distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+            new = ~within(distinct, self.words)
+            if new.any():
+                start = places[first[new]]
+                breaks = np.append(WHITE[data], True)
+                breaks[offsets[1:]] = True
+                breaks = np.flatnonzero(breaks)
+                ends = breaks[np.searchsorted(breaks, start, "right")]
+                whole = data.tobytes()
+                self._learn(distinct[new], [whole[a:b].decode("utf-8", "replace")
+                                            for a, b in zip(start.tolist(), ends.tolist())])
+            known = np.searchsorted(self.words, distinct)[which]
+            sizes = self.sizes[known]
+            ends = np.cumsum(sizes)
+            inside = np.arange(ends[-1]) + np.repeat(self.starts[known] - ends + sizes, sizes)
+            ids = self.ids[inside].astype("<u4").tobytes()
+            cuts = (np.append(0, ends)[begins] * 4).tolist()
+            yield from (ids[a:b] for a, b in zip(cuts, cuts[1:]))
 
 
 def word_tokenizer(vocabulary: str) -> WordTokenizer:
@@ -98,12 +139,10 @@ def token_ids(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = word_tokenizer(vocabulary)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                ids = tokenizer.encode([text or "" for text in part.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([x + end for x in ids], pa.binary())],
-                    ["doc_id", "ids"])
+            for at in range(0, len(batch), 2000):
+                part = batch.slice(at, 2000)
+                ids = pa.array([x + end for x in tokenizer.encode(part.column(1))], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         encode, "doc_id long, ids binary")
