@@ -29,7 +29,7 @@ from parcelscope.operators.sizing import bounded_broadcast
 
 PERCENT = 80
 # Shingles counted at a time, and how often one must occur there to be reported.
-COUNTED = 1 << 22
+COUNTED = 1 << 21
 FREQUENT = 3
 # How many frequent shingles the global order tells apart; the rest count as
 # rare.  This bounds what is broadcast and only affects speed, never links.

@@ -19,7 +19,7 @@ from parcelscope.llm.entropy_coder import FrequencyTable, decode, encode
 from parcelscope.llm.storage import stored
 
 # Documents are coded in groups of about this many tokens.
-GROUP = 1 << 19
+GROUP = 1 << 18
 
 
 def _ids(value: pa.Scalar) -> np.ndarray:
