@@ -68,6 +68,12 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--per-shipment", action="store_true",
                    help="only warnings within one shipment (scales with many shipments)")
     s.add_argument("--from-readings", action="store_true")
+    for name in ("parse-feed", "speed-and-drops", "flight-monitor"):
+        s = sub.choices[name]
+        s.add_argument("--max-files", type=int, help="feed files in one micro-batch, at most")
+        if name != "parse-feed":
+            s.add_argument("--lateness", default=streams.ARRIVAL_LATENESS,
+                           help="how late a line may land and still count (default: %(default)s)")
     s = sub.add_parser("query", help="run a named query over a folder of Parquet tables")
     s.add_argument("name", nargs="?"), s.add_argument("tables", nargs="?")
     s.add_argument("output", nargs="?")
@@ -94,11 +100,14 @@ def main(argv=None) -> None:
         jobs.location_match_job(spark, args.documents, args.readings, args.output, on_error)
     elif args.job == "parse-feed":
         run_until_done(streams.stream_readings_job(spark, args.feed, args.table, args.checkpoint,
-                                                   on_error, trigger))
+                                                   on_error, trigger,
+                                                   max_files_per_trigger=args.max_files))
     elif args.job == "speed-and-drops":
         run_until_done(streams.speed_and_drops_job(spark, args.feed, args.speed_sink,
                                                    args.alert_sink, args.checkpoint, on_error,
-                                                   trigger, from_readings=args.from_readings))
+                                                   trigger, from_readings=args.from_readings,
+                                                   lateness=args.lateness,
+                                                   max_files_per_trigger=args.max_files))
     elif args.job == "query":
         if args.name not in query_names() or not (args.tables and args.output):
             raise SystemExit(f"usage: query NAME TABLES OUT; names: {', '.join(query_names())}")
@@ -108,7 +117,9 @@ def main(argv=None) -> None:
         run_until_done(streams.flight_monitor_job(spark, args.feed, args.summary_sink,
                                                   args.warning_sink, args.checkpoint, on_error,
                                                   args.per_shipment, trigger,
-                                                  from_readings=args.from_readings))
+                                                  from_readings=args.from_readings,
+                                                   lateness=args.lateness,
+                                                   max_files_per_trigger=args.max_files))
 
 
 if __name__ == "__main__":

@@ -40,7 +40,9 @@ def weight_kg(orders: DataFrame) -> F.Column:
     for unit, kg in KG_PER_UNIT.items():
         hit = F.col("weight_unit") == F.lit(unit)
         factor = F.when(hit, F.lit(kg)) if factor is None else factor.when(hit, F.lit(kg))
-    return to_number("weight_value") * factor
+    value = to_number("weight_value")
+    # NaN compares as larger than infinity.
+    return F.when(F.abs(value) < float("inf"), value) * factor
 
 
 def route_status(orders: DataFrame) -> DataFrame:

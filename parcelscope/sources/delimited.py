@@ -4,6 +4,9 @@ Exports put ``\\N`` and ``""`` in fields and never quote, so the reader
 turns quote handling off: every field comes back exactly as written,
 spaces included.  Spark reads an empty field as null; since a delimited
 file cannot hold a null, it is restored to empty text.
+
+A row with more or fewer fields than the declared columns was damaged on
+the way.  It fails the job by default; ``on_error="drop"`` leaves it out.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parcelscope.functions.text import enforce
+
 # Reader options for unquoted, untrimmed text.
 RAW_TEXT_OPTIONS = {
     "sep": ",",
@@ -20,6 +25,10 @@ RAW_TEXT_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    # Without this, rows are cut to the selected columns before their fields
+    # can be counted.
+    "columnPruning": "false",
+    "columnNameOfCorruptRecord": "_damaged",
 }
 
 
@@ -27,17 +36,24 @@ def _restore_empty(df: DataFrame, names) -> DataFrame:
     return df.select([F.coalesce(F.col(n), F.lit("")).alias(n) for n in names])
 
 
+def _whole_rows(spark: SparkSession, path: str, schema: T.StructType, header: bool,
+                on_error: str) -> DataFrame:
+    """The export's rows that have exactly the declared columns."""
+    df = (spark.read.options(**RAW_TEXT_OPTIONS)
+          .option("header", str(bool(header)).lower())
+          .schema(T.StructType([*schema.fields, T.StructField("_damaged", T.StringType())]))
+          .csv(path))
+    return enforce(df, F.col("_damaged").isNull(), on_error, "row width", F.col("_damaged"))
+
+
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
-                   header: bool = True) -> DataFrame:
+                   header: bool = True, on_error: str = "fail") -> DataFrame:
     """Read a delimited export into the text columns of ``schema``.
 
     The schema is declared, never inferred; with ``header`` the first line of
     each file is skipped.  Fields bind by position.
     """
-    df = (spark.read.options(**RAW_TEXT_OPTIONS)
-          .option("header", str(bool(header)).lower())
-          .schema(schema).csv(path))
-    return _restore_empty(df, schema.fieldNames())
+    return _restore_empty(_whole_rows(spark, path, schema, header, on_error), schema.fieldNames())
 
 
 def mask_columns(schema: T.StructType, mask: str) -> list[str]:
@@ -53,14 +69,11 @@ def mask_columns(schema: T.StructType, mask: str) -> list[str]:
 
 
 def read_masked(spark: SparkSession, path: str, schema: T.StructType, mask: str,
-                header: bool = True) -> DataFrame:
+                header: bool = True, on_error: str = "fail") -> DataFrame:
     """Read only the columns a positional mask selects, in file order.
 
-    The full schema binds positions; selecting the masked columns lets the
-    CSV scan parse only those (its ``ReadSchema`` shows the pruning).
+    The full schema binds positions; only the masked columns, and the check
+    of the row's width, leave the scan.
     """
     wanted = mask_columns(schema, mask)
-    df = (spark.read.options(**RAW_TEXT_OPTIONS)
-          .option("header", str(bool(header)).lower())
-          .schema(schema).csv(path))
-    return _restore_empty(df.select(*wanted), wanted)
+    return _restore_empty(_whole_rows(spark, path, schema, header, on_error), wanted)

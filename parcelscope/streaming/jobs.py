@@ -12,6 +12,10 @@ Parse once at scale: :func:`stream_readings_job` appends parsed readings
 to a columnar table; with ``from_readings=True`` the window and pattern
 jobs stream from that table instead of the raw feed, so no line is split
 more than once and each job reads only the columns it uses.
+
+Every job hands further options to :func:`parsed_feed`: ``lateness`` (how
+far out of order a line may land and still count), ``max_files_per_trigger``
+(which works off a backlog in bounded micro-batches) and ``from_readings``.
 """
 
 from __future__ import annotations
@@ -108,30 +112,30 @@ def stream_lines_job(spark: SparkSession, feed_path: str, sink: str, checkpoint:
 
 
 def stream_readings_job(spark: SparkSession, feed_path: str, sink: str, checkpoint: str,
-                        on_error: str = "fail", trigger: Mapping | None = None) -> list[StreamingQuery]:
+                        on_error: str = "fail", trigger: Mapping | None = None, **feed) -> list[StreamingQuery]:
     """Append parsed readings to a table."""
-    parsed = parsed_feed(spark, feed_path, on_error, lateness=None)
+    parsed = parsed_feed(spark, feed_path, on_error, lateness=None, **feed)
     return [append_to(parsed, sink, checkpoint, trigger)]
 
 
 def top_speed_job(spark: SparkSession, feed_path: str, sink: str, checkpoint: str,
                   on_error: str = "fail", trigger: Mapping | None = None,
-                  from_readings: bool = False) -> list[StreamingQuery]:
+                  **feed) -> list[StreamingQuery]:
     """Append each shipment's top speed per window once the window closes."""
-    parsed = parsed_feed(spark, feed_path, on_error, from_readings=from_readings)
+    parsed = parsed_feed(spark, feed_path, on_error, **feed)
     return [append_to(top_speeds(parsed, on_error), sink, checkpoint, trigger)]
 
 
 def speed_and_drops_job(spark: SparkSession, feed_path: str, speed_sink: str, alert_sink: str,
                         checkpoint_root: str, on_error: str = "fail",
                         trigger: Mapping | None = None,
-                        from_readings: bool = False) -> list[StreamingQuery]:
+                        **feed) -> list[StreamingQuery]:
     """One parsed feed, two outputs: top speeds and drop alerts.
 
     Each output is its own query with its own checkpoint, so neither waits
     on the other's progress.
     """
-    parsed = parsed_feed(spark, feed_path, on_error, from_readings=from_readings)
+    parsed = parsed_feed(spark, feed_path, on_error, **feed)
     return [
         append_to(top_speeds(parsed, on_error), speed_sink, f"{checkpoint_root}/top-speed", trigger),
         append_to(drop_alert_stream(parsed), alert_sink, f"{checkpoint_root}/drop-alerts", trigger),
@@ -140,9 +144,9 @@ def speed_and_drops_job(spark: SparkSession, feed_path: str, speed_sink: str, al
 
 def speed_summary_job(spark: SparkSession, feed_path: str, sink: str, checkpoint: str,
                       on_error: str = "fail", trigger: Mapping | None = None,
-                      from_readings: bool = False) -> list[StreamingQuery]:
+                      **feed) -> list[StreamingQuery]:
     """Append per-shipment window summaries once each window closes."""
-    parsed = parsed_feed(spark, feed_path, on_error, from_readings=from_readings)
+    parsed = parsed_feed(spark, feed_path, on_error, **feed)
     summaries = speed_summaries(parsed, on_error)
     return [append_to(summaries.select(*SUMMARY_COLUMNS), sink, checkpoint, trigger)]
 
@@ -156,7 +160,7 @@ def flight_monitor_job(spark: SparkSession, feed_path: str, summary_sink: str,
                        warning_sink: str, checkpoint_root: str, on_error: str = "fail",
                        per_shipment: bool = False,
                        trigger: Mapping | None = None,
-                       from_readings: bool = False) -> list[StreamingQuery]:
+                       **feed) -> list[StreamingQuery]:
     """Window summaries to one sink, flight warnings to another.
 
     Two hops: the first query appends each closed window summary once; the
@@ -166,21 +170,19 @@ def flight_monitor_job(spark: SparkSession, feed_path: str, summary_sink: str,
     restarted on its own.  By default the pattern pairs windows across all
     shipments, labelling pairs of two shipments as false alarms;
     ``per_shipment`` keeps only real warnings and scales with the number of
-    shipments.  The second hop starts once the first has processed what is
-    available, so it always reads the summary sink through its commit log;
-    with an ``availableNow`` trigger the hops run one after the other.
+    shipments.  Starting the first hop creates the sink's commit log, so the
+    second can follow at once, also on a feed that never pauses; with an
+    ``availableNow`` trigger the hops run one after the other.
     """
-    parsed = parsed_feed(spark, feed_path, on_error, from_readings=from_readings)
+    parsed = parsed_feed(spark, feed_path, on_error, **feed)
     summaries = speed_summaries(parsed, on_error).select(*SUMMARY_COLUMNS)
     first = append_to(summaries, summary_sink, f"{checkpoint_root}/summaries", trigger)
     if (trigger or {}).get("availableNow"):
         first.awaitTermination()
         if first.exception() is not None:
             raise first.exception()
-    else:
-        first.processAllAvailable()
     closed = (spark.readStream.schema(SUMMARY_SCHEMA).parquet(summary_sink)
-              .withWatermark("window_end", ARRIVAL_LATENESS))
+              .withWatermark("window_end", feed.get("lateness") or ARRIVAL_LATENESS))
     pairs = patterns.flight_pattern(closed, per_shipment=per_shipment, salt=STREAM_PATTERN_SALT)
     warnings = alerts.per_shipment_warnings(pairs) if per_shipment else alerts.flight_warnings(pairs)
     second = append_to(warnings, warning_sink, f"{checkpoint_root}/warnings", trigger)
@@ -189,16 +191,16 @@ def flight_monitor_job(spark: SparkSession, feed_path: str, summary_sink: str,
 
 def flight_warnings_per_shipment_job(spark: SparkSession, feed_path: str, summary_sink: str,
                                      sink: str, checkpoint_root: str, on_error: str = "fail",
-                                     trigger: Mapping | None = None) -> list[StreamingQuery]:
+                                     trigger: Mapping | None = None, **feed) -> list[StreamingQuery]:
     """Append real flight warnings found within each shipment (two hops, as
     :func:`flight_monitor_job`)."""
     return flight_monitor_job(spark, feed_path, summary_sink, sink, checkpoint_root, on_error,
-                              per_shipment=True, trigger=trigger)
+                              per_shipment=True, trigger=trigger, **feed)
 
 
 def event_time_top_speed_job(spark: SparkSession, feed_path: str, sink: str, checkpoint: str,
                              on_error: str = "fail", lateness: str = EVENT_TIME_LATENESS,
-                             trigger: Mapping | None = None) -> list[StreamingQuery]:
+                             trigger: Mapping | None = None, **feed) -> list[StreamingQuery]:
     """Top speeds over windows of the readings' own creation time.
 
     Creation time is ``timestamp_created`` as whole epoch milliseconds;
@@ -207,9 +209,11 @@ def event_time_top_speed_job(spark: SparkSession, feed_path: str, sink: str, che
     appended once the watermark passes it, and state older than the
     watermark is released.
     """
-    parsed = parsed_feed(spark, feed_path, on_error, lateness=None)
+    parsed = parsed_feed(spark, feed_path, on_error, lateness=None, **feed)
     millis = F.col("timestamp_created")
+    # Years 1 to 9999; a timestamp cannot hold every 18-digit number.
     timed = (parsed.filter(millis.rlike(r"^-?[0-9]{1,18}$"))
+             .filter(millis.try_cast("long").between(-62_135_596_800_000, 253_402_300_799_999))
              .withColumn("event_ts", F.timestamp_millis(millis.cast("long")))
              .withWatermark("event_ts", lateness))
     speeds = readings.speed_or_zero(timed, on_error, time_col="event_ts")
@@ -219,7 +223,7 @@ def event_time_top_speed_job(spark: SparkSession, feed_path: str, sink: str, che
 
 def wall_clock_top_speed_job(spark: SparkSession, feed_path: str, sink: str, checkpoint: str,
                              on_error: str = "fail",
-                             trigger: Mapping | None = None) -> list[StreamingQuery]:
+                             trigger: Mapping | None = None, **feed) -> list[StreamingQuery]:
     """Top speeds on the processing clock, as readings are processed.
 
     Every reading is timed by the clock of the micro-batch that processes
@@ -227,31 +231,31 @@ def wall_clock_top_speed_job(spark: SparkSession, feed_path: str, sink: str, che
     published in update mode to a changelog sink: the newest row per
     shipment and window is its top speed so far.
     """
-    parsed = parsed_feed(spark, feed_path, on_error, lateness=None)
+    parsed = parsed_feed(spark, feed_path, on_error, lateness=None, **feed)
     clocked = (parsed.withColumn("arrival_ts", F.current_timestamp())
                .withWatermark("arrival_ts", "5 seconds"))
     return [changelog_to(top_speeds(clocked, on_error), sink, checkpoint, trigger)]
 
 
 def type_counts_job(spark: SparkSession, feed_path: str, sink: str, checkpoint: str,
-                    on_error: str = "fail", trigger: Mapping | None = None) -> list[StreamingQuery]:
+                    on_error: str = "fail", trigger: Mapping | None = None, **feed) -> list[StreamingQuery]:
     """Running readings per event type, as a changelog of updated counts."""
-    parsed = parsed_feed(spark, feed_path, on_error, lateness=None)
+    parsed = parsed_feed(spark, feed_path, on_error, lateness=None, **feed)
     return [changelog_to(counts.event_type_counts(parsed), sink, checkpoint, trigger)]
 
 
 def missing_provider_count_job(spark: SparkSession, feed_path: str, sink: str, checkpoint: str,
                                on_error: str = "fail",
-                               trigger: Mapping | None = None) -> list[StreamingQuery]:
+                               trigger: Mapping | None = None, **feed) -> list[StreamingQuery]:
     """Running count of readings whose provider holds a missing marker."""
-    parsed = parsed_feed(spark, feed_path, on_error, lateness=None)
+    parsed = parsed_feed(spark, feed_path, on_error, lateness=None, **feed)
     return [changelog_to(counts.missing_provider_count(parsed), sink, checkpoint, trigger)]
 
 
 def location_match_stream_job(spark: SparkSession, feed_path: str, documents_path: str,
                               sink: str, checkpoint: str, on_error: str = "fail",
                               fmt: str = "json",
-                              trigger: Mapping | None = None) -> list[StreamingQuery]:
+                              trigger: Mapping | None = None, **feed) -> list[StreamingQuery]:
     """Match the live feed against German locations by coordinate cell.
 
     Locations are read once with the country query, validated, and
@@ -260,6 +264,6 @@ def location_match_stream_job(spark: SparkSession, feed_path: str, documents_pat
     """
     docs = query_documents(spark, documents_path, GERMANY_QUERY, fmt=fmt)
     known = locations.extract_locations(docs, on_error).checkpoint(eager=True)
-    parsed = parsed_feed(spark, feed_path, on_error, lateness=None)
+    parsed = parsed_feed(spark, feed_path, on_error, lateness=None, **feed)
     pairs = locations.cell_join(known, parsed, on_error)
     return [append_to(pairs, sink, checkpoint, trigger)]

@@ -10,13 +10,17 @@ under the same batch id, so the newest row per key does not change.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+log = logging.getLogger(__name__)
+
 # Default trigger: one micro-batch, and so one checkpoint, every 15 seconds.
 CHECKPOINT_INTERVAL = {"processingTime": "15 seconds"}
 # Trigger that processes everything available, then stops.
@@ -59,6 +63,12 @@ def _newest(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     return grouped.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def _nothing_written(error: AnalysisException) -> bool:
+    """Whether a read failed because the folder is missing or has no files;
+    damaged files must not pass for an empty table."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def _newest_snapshot(spark: SparkSession, snapshots: str | None):
     """(folder, batch id) of the newest complete snapshot, or (None, -1).
 
@@ -68,7 +78,9 @@ def _newest_snapshot(spark: SparkSession, snapshots: str | None):
         return None, -1
     try:
         marks = spark.read.text(f"{snapshots}/marks")
-    except Exception:
+    except AnalysisException as error:
+        if not _nothing_written(error):
+            raise
         return None, -1
     parts = F.split(F.col("value"), " ")
     newest = (marks.select(parts.getItem(0).cast("long").alias("upto"),
@@ -109,8 +121,8 @@ def latest_rows(spark: SparkSession, sink: str, keys: Iterable[str], values: Ite
     snap, upto = _newest_snapshot(spark, snapshots)
     try:
         log = _log_since(spark, sink, keys, values, upto)
-    except Exception:
-        if schema is None and snap is None:
+    except AnalysisException as error:
+        if not _nothing_written(error) or (schema is None and snap is None):
             raise
         log = None
     combined = _with_snapshot(spark, snap, upto, keys, values, log)
@@ -145,6 +157,12 @@ def snapshot_changelog(spark: SparkSession, sink: str, snapshots: str, keys: Ite
     return newest
 
 
+def late_rows(query: StreamingQuery) -> int:
+    """Rows that recent micro-batches left out because they came too late."""
+    return sum(state.numRowsDroppedByWatermark for progress in query.recentProgress
+               for state in progress.stateOperators)
+
+
 def run_until_done(queries: Iterable[StreamingQuery]) -> None:
     """Wait for queries started with :data:`AVAILABLE_NOW` to finish.
 
@@ -155,3 +173,5 @@ def run_until_done(queries: Iterable[StreamingQuery]) -> None:
         err = q.exception()
         if err is not None:
             raise err
+        if late := late_rows(q):
+            log.warning("%d rows came later than the allowed lateness and were left out", late)

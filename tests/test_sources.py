@@ -35,7 +35,7 @@ def test_masked_scan_reads_only_masked_columns(spark):
         fh.write("a,b,c\n1,2,3\n")
     df = read_masked(spark, folder, text_schema(["a", "b", "c"]), "001")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<c:string>" in plan
+    assert "ReadSchema: struct<c:string,_damaged:string>" in plan
 
 
 def test_documents_round_trip_and_append(spark):
