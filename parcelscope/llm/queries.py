@@ -3,10 +3,6 @@ tables (``documents``, ``pages``, ``labels``, ``benchmark``)."""
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +13,7 @@ from parcelscope.session import new_work_folder
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/")]
 VOCABULARY = "word_bpe_49k.json"
-VOCABULARY_SIZE = 49_408
+ID_KIND = "<u2"  # its 49,408 ids fit into 16 bits
 END_ID = 2
 
 
@@ -43,17 +39,9 @@ def encoded(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Write all documents as token files and describe what the files hold:
     each document's first place, token count and checksum."""
     path = new_work_folder(spark, "token-files")
-    ids = tokens.token_ids(docs, tokens.read_vocabulary(VOCABULARY), END_ID)
-    token_files.write_token_files(ids, path, VOCABULARY_SIZE)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [zlib.crc32(v.as_buffer()) for v in batch.column(3)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums, pa.int64())],
-                                             ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return token_files.read_token_files(spark, path).mapInArrow(
-        digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    ids = tokens.token_ids(docs, tokens.read_vocabulary(VOCABULARY), END_ID, ID_KIND)
+    token_files.write_token_files(ids, path, ID_KIND)
+    return token_files.read_token_files(spark, path, with_ids=False)
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:

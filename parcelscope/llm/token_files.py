@@ -8,6 +8,7 @@ tokens of that part come before it, and its coded blocks.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,18 +23,14 @@ from parcelscope.llm.storage import stored
 GROUP = 1 << 18
 
 
-def _ids(value: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(value.as_buffer(), "<u4")
-
-
-def _token_counts(ids: DataFrame, narrow: str) -> np.ndarray:
+def _token_counts(ids: DataFrame, kind: str) -> np.ndarray:
     """How often each token occurs, over all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 seen = np.bincount(np.frombuffer(
-                    b"".join(batch.column(0).slice(at, 1000).to_pylist()), narrow))
+                    b"".join(batch.column(0).slice(at, 1000).to_pylist()), kind))
                 if len(seen) > len(total):
                     total, seen = seen, total
                 total[:len(seen)] += seen
@@ -49,34 +46,26 @@ def _token_counts(ids: DataFrame, narrow: str) -> np.ndarray:
     return counts
 
 
-def write_token_files(ids: DataFrame, path: str, vocabulary_size: int) -> None:
-    """Write ``doc_id`` and ``ids`` (little-endian unsigned 32-bit) to ``path``.
+def write_token_files(ids: DataFrame, path: str, kind: str = "<u4") -> None:
+    """Write ``doc_id`` and ``ids`` (numbers of this numpy type) to ``path``.
 
     Repeated rows and ids are kept; a null id comes first.
     """
-    narrow = "<u2" if vocabulary_size <= 1 << 16 else "<u4"
-
-    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            small = [_ids(v).astype(narrow).tobytes() for v in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(small, pa.binary())],
-                                             ["doc_id", "ids"])
-
-    ids = stored(ids.mapInArrow(shrink, "doc_id long, ids binary"), "token-ids")
-    counts = _token_counts(ids, narrow)
+    ids = stored(ids, "token-ids")
+    counts = _token_counts(ids, kind)
     table = FrequencyTable.from_counts(counts)
     frequencies = table.frequencies.astype(np.int64)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = FrequencyTable(frequencies)
         for batch in batches:
-            sizes = np.array([len(v.as_buffer()) for v in batch.column(1)]) // np.dtype(narrow).itemsize
+            sizes = np.array([len(v.as_buffer()) for v in batch.column(1)]) // np.dtype(kind).itemsize
             ends, at = np.cumsum(sizes), 0
             while at < len(batch):
                 before = ends[at] - sizes[at]
                 end = max(at + 1, int(np.searchsorted(ends, before + GROUP, "right")))
                 part = batch.slice(at, end - at)
-                arrays = [np.frombuffer(v.as_buffer(), narrow) for v in part.column(1)]
+                arrays = [np.frombuffer(v.as_buffer(), kind) for v in part.column(1)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(sizes[at:end], pa.int64()),
                      pa.array(encode(arrays, shared), pa.binary())], ["doc_id", "n_tokens", "blocks"])
@@ -101,9 +90,10 @@ def write_token_files(ids: DataFrame, path: str, vocabulary_size: int) -> None:
      .coalesce(1).write.parquet(f"{path}/table"))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
     """Decode a token folder: ``doc_id``, ``start`` (tokens of all documents
-    before it), ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit)."""
+    before it), ``n_tokens``, ``ids_crc32`` and, unless left out, ``ids``
+    (little-endian unsigned 32-bit, which the checksum is of)."""
     frequencies = np.array(spark.read.parquet(f"{path}/table").first().frequencies, np.int64)
     rows = spark.read.schema("doc_id long, n_tokens long, part int, blocks binary, before long"
                              ).parquet(f"{path}/documents")
@@ -114,6 +104,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         first += size
     starts = spark.createDataFrame(parts, "part int, first long")
 
+    names = ["doc_id", "start", "n_tokens", "ids_crc32", *["ids"] * with_ids]
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = FrequencyTable(frequencies)
         for batch in batches:
@@ -122,12 +114,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 before = ends[at - 1] if at else 0
                 end = max(at + 1, int(np.searchsorted(ends, before + GROUP, "right")))
                 part = batch.slice(at, end - at)
-                ids = decode(part.column(3).to_pylist(), shared)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:3], pa.array([x.astype("<u4").tobytes() for x in ids],
-                                                 pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
+                ids = [x.astype("<u4").tobytes() for x in decode(part.column(3).to_pylist(), shared)]
+                columns = [*part.columns[:3], pa.array(map(zlib.crc32, ids), pa.int64()),
+                           pa.array(ids, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns[:len(names)], names)
                 at = end
 
     return (rows.join(F.broadcast(starts), "part")
             .select("doc_id", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "blocks")
-            .mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary"))
+            .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"
+                        + ", ids binary" * with_ids))

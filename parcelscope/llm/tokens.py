@@ -82,8 +82,8 @@ class WordTokenizer:
         self.words = np.insert(self.words, at, hashes)
         self.starts, self.sizes = np.insert(self.starts, at, starts), np.insert(self.sizes, at, sizes)
 
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: pa.Array, kind: str = "<u4") -> Iterator[bytes]:
+        """The ids of each text, as the bytes of numbers of this numpy type."""
         for data, offsets in groups(texts):
             if len(self.words) > WORDS:
                 self._forget()
@@ -106,8 +106,8 @@ class WordTokenizer:
             sizes = self.sizes[known]
             ends = np.cumsum(sizes)
             inside = np.arange(ends[-1]) + np.repeat(self.starts[known] - ends + sizes, sizes)
-            ids = self.ids[inside].astype("<u4").tobytes()
-            cuts = (np.append(0, ends)[begins] * 4).tolist()
+            ids = self.ids[inside].astype(kind).tobytes()
+            cuts = (np.append(0, ends)[begins] * np.dtype(kind).itemsize).tolist()
             yield from (ids[a:b] for a, b in zip(cuts, cuts[1:]))
 
 
@@ -128,12 +128,13 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
-def token_ids(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit) of every row.
+def token_ids(docs: DataFrame, vocabulary: str, end_id: int, kind: str = "<u4") -> DataFrame:
+    """``doc_id`` and ``ids`` of every row, as numbers of ``kind`` (a numpy
+    type; by default little-endian unsigned 32-bit).
 
     ``end_id`` closes each document; a null or empty text is only that.
     """
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], kind).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -141,7 +142,7 @@ def token_ids(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 2000):
                 part = batch.slice(at, 2000)
-                ids = pa.array([x + end for x in tokenizer.encode(part.column(1))], pa.binary())
+                ids = pa.array([x + end for x in tokenizer.encode(part.column(1), kind)], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(

@@ -84,7 +84,7 @@ def test_token_files_hold_the_tokenizer_s_ids(spark, odd_rows):
     rows = odd_rows + [(300, "Don't <|endoftext|> İX é!? 12a ﬁ—€5 日本 x\x85y", "a"),
                        (301, "a\x1cb''s ß×÷ÿ Œ (ok)...", "b")]
     path = new_work_folder(spark, "tokens-test")
-    token_files.write_token_files(tokens.token_ids(documents(spark, rows), vocabulary, 2), path, 49_408)
+    token_files.write_token_files(tokens.token_ids(documents(spark, rows), vocabulary, 2), path)
     got = sorted((tuple(r) for r in token_files.read_token_files(spark, path).collect()),
                  key=lambda r: r[1])
     assert len(got) == len(rows)
@@ -93,8 +93,9 @@ def test_token_files_hold_the_tokenizer_s_ids(spark, odd_rows):
     for i, text, _ in rows:
         ids = plain.encode(text or "", add_special_tokens=False).ids + [2]
         texts[i] = np.array(ids, "<u4").tobytes()
-    for doc_id, first, n, ids in got:
+    for doc_id, first, n, crc, ids in got:
         assert (first, n, bytes(ids)) == (start, len(texts[doc_id]) // 4, texts[doc_id])
+        assert crc == zlib.crc32(texts[doc_id])
         start += n
 
 
