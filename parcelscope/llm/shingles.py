@@ -16,7 +16,7 @@ WIDTH = 5
 # Texts are hashed in pieces of about this many bytes, which bounds memory.
 PIECE = 1 << 18
 # and texts are taken in groups of about this many bytes.
-GROUP = 1 << 20
+GROUP = 1 << 21
 
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True

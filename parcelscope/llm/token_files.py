@@ -20,7 +20,7 @@ from parcelscope.llm.entropy_coder import FrequencyTable, decode, encode
 from parcelscope.llm.storage import stored
 
 # Documents are coded in groups of about this many tokens.
-GROUP = 1 << 18
+GROUP = 1 << 20
 
 
 def _token_counts(ids: DataFrame, kind: str) -> np.ndarray:
@@ -57,34 +57,27 @@ def write_token_files(ids: DataFrame, path: str, kind: str = "<u4") -> None:
     frequencies = table.frequencies.astype(np.int64)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared = FrequencyTable(frequencies)
+        shared, before = FrequencyTable(frequencies), 0
         for batch in batches:
-            sizes = np.array([len(v.as_buffer()) for v in batch.column(1)]) // np.dtype(kind).itemsize
+            sizes = np.array([len(v.as_buffer()) for v in batch.column(2)], np.int64)
+            sizes //= np.dtype(kind).itemsize
             ends, at = np.cumsum(sizes), 0
             while at < len(batch):
-                before = ends[at] - sizes[at]
-                end = max(at + 1, int(np.searchsorted(ends, before + GROUP, "right")))
+                end = max(at + 1, int(np.searchsorted(ends, ends[at] - sizes[at] + GROUP, "right")))
                 part = batch.slice(at, end - at)
-                arrays = [np.frombuffer(v.as_buffer(), kind) for v in part.column(1)]
+                arrays = [np.frombuffer(v.as_buffer(), kind) for v in part.column(2)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sizes[at:end], pa.int64()),
-                     pa.array(encode(arrays, shared), pa.binary())], ["doc_id", "n_tokens", "blocks"])
+                    [part.column(0), pa.array(sizes[at:end]), part.column(1),
+                     pa.array(encode(arrays, shared), pa.binary()),
+                     pa.array(before + ends[at:end] - sizes[at:end])],
+                    ["doc_id", "n_tokens", "part", "blocks", "before"])
                 at = end
+            before += int(ends[-1]) if len(ends) else 0
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = 0
-        for batch in batches:
-            sizes = np.asarray(batch.column(1))
-            ends = before + np.cumsum(sizes)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ends - sizes)],
-                                             [*batch.schema.names, "before"])
-            before = int(ends[-1]) if len(ends) else before
-
-    coded = ids.mapInArrow(code, "doc_id long, n_tokens long, blocks binary")
-    (coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "blocks")
-     .withColumn("part", F.spark_partition_id())
-     .select("doc_id", "n_tokens", "part", "blocks")
-     .mapInArrow(place, "doc_id long, n_tokens long, part int, blocks binary, before long")
+    # Coding comes after the sort, whose sampling would otherwise repeat it.
+    (ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+     .select("doc_id", F.spark_partition_id().alias("part"), "ids")
+     .mapInArrow(code, "doc_id long, n_tokens long, part int, blocks binary, before long")
      .write.parquet(f"{path}/documents"))
     (ids.sparkSession.createDataFrame([(frequencies.tolist(),)], "frequencies array<long>")
      .coalesce(1).write.parquet(f"{path}/table"))

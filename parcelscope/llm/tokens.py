@@ -20,7 +20,7 @@ from parcelscope.llm.shingles import EXACT, WHITE, groups, within, word_hashes
 
 # Words, and parts of words, that a worker remembers before it starts anew,
 # which bounds its memory.
-WORDS = 1_000_000
+WORDS = 1_600_000
 PARTS = 120_000
 # A word of Latin letters and the ASCII marks after it never share a token
 # with each other.  Apostrophes (contractions) and other scripts are left to
