@@ -93,7 +93,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     lines = computed_once(lines, "words", _words(F.col("line")))
     known = notices(docs.sparkSession)
     # Only n-grams of notices have a weight, so other paragraphs drop out here.
-    met = _grams(lines, "doc_id", "paragraph").distinct().join(F.broadcast(weights), "gram")
+    met = (_grams(lines, "doc_id", "paragraph").join(F.broadcast(weights), "gram")
+           .dropDuplicates(["doc_id", "paragraph", "gram"]))
     sums = [F.sum(F.col("weights")[k]).alias(f"s{k}") for k in range(len(families))]
     scores = met.groupBy("doc_id", "paragraph").agg(*sums, F.collect_set("gram").alias("found"))
     powers = F.array(*[F.exp(F.col(f"s{k}") + b) for k, b in enumerate(intercepts)])
