@@ -5,18 +5,22 @@ paragraph.  It is trained on altered copies of known notices and on ordinary
 paragraphs of the corpus, which teach it the class "unknown".  A prediction
 stands only if the paragraph shares enough n-grams with a notice of that
 family.
+
+All of it happens inside a paragraph's row, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.llm.license_templates import NOTICES
 from parcelscope.llm.storage import computed_once, stored
-from parcelscope.operators.sizing import bounded_broadcast
 
 # Altered copies of each notice, and corpus documents whose paragraphs serve
 # as counter-examples, at most.
@@ -26,57 +30,82 @@ OTHERS = 300
 SURE = 0.7
 # Share of a notice's n-grams that must occur in the paragraph.
 SHARED = 0.6
+# Divisors tried to calibrate the scores on examples left out of the fit.
+TEMPERATURES = (0.5, 0.75, 1.0, 1.5, 2.0, 3.0, 4.0)
+
+
+@dataclass
+class LicenseModel:
+    """Weights of every n-gram of a notice by family ("unknown" is the first)."""
+
+    families: list[str]
+    grams: list[int]
+    weights: list[list[float]]
+    intercepts: list[float]
+    temperature: float
+    notices: list[tuple[str, list[int]]]
 
 
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^\\p{L}\\p{N}.]+|\\.(?=\\P{N}|$)"), lambda w: w != "")
 
 
-def _grams(docs: DataFrame, *keep: str) -> DataFrame:
-    """One row for each word and each pair of neighbours, as a hash ``gram``."""
-    pairs = F.expr("concat(transform(words, w -> xxhash64(w)), "
-                   "zip_with(words, slice(words, 2, size(words)), (v, w) -> xxhash64(v, w)))")
-    return docs.select(*keep, F.explode(pairs).alias("gram"))
+def _with_grams(docs: DataFrame) -> DataFrame:
+    """Replace ``words`` by ``grams``: a hash per word and per pair of neighbours."""
+    docs = computed_once(docs, "hashes", F.transform("words", lambda w: F.xxhash64(w))).drop("words")
+    return computed_once(docs, "grams", F.expr(
+        "concat(hashes, zip_with(slice(hashes, 1, greatest(size(hashes) - 1, 0)), "
+        "slice(hashes, 2, greatest(size(hashes) - 1, 0)), (v, w) -> xxhash64(v, w)))")).drop("hashes")
+
 
+def _longs(values: Iterable[int]) -> str:
+    """An SQL array of whole numbers (the smallest one has no literal)."""
+    return "array(" + ", ".join(f"cast('{v}' as long)" for v in values) + ")"
 
-def notices(spark: SparkSession) -> DataFrame:
-    """The known notices: ``family``, ``notice`` (its number) and ``words``."""
-    rows = [(family, k, text) for family, texts in NOTICES.items() for k, text in enumerate(texts)]
-    return (spark.createDataFrame(rows, "family string, notice int, text string")
-            .select("family", "notice", _words(F.col("text")).alias("words")))
 
+def _doubles(values: Iterable[float]) -> str:
+    return "array(" + ", ".join(f"{v!r}D" for v in values) + ")"
 
-def fit_licenses(docs: DataFrame) -> tuple[list[str], DataFrame, list[float]]:
-    """Fit the classifier.
 
-    Returns the families, the weights of every n-gram of a notice (``gram``
-    and an array by family, "unknown" first) and the intercepts.
+def fit_licenses(docs: DataFrame) -> LicenseModel:
+    """Fit the classifier to altered notices and to paragraphs of ``docs``.
+
+    A quarter of the examples is left out of the fit and calibrates the
+    probabilities.
     """
-    spark = docs.sparkSession
-    known = notices(spark)
-    grams = [r.gram for r in _grams(known).distinct().orderBy("gram").collect()]
     families = ["unknown", *NOTICES]
-    altered = known.select(
-        F.element_at(F.create_map(*[x for k, f in enumerate(families) for x in (F.lit(f), F.lit(float(k)))]),
-                     F.col("family")).alias("label"),
-        F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).alias("copy"), "words")
+    rows = [(family, float(families.index(family)), text) for family, texts in NOTICES.items()
+            for text in texts]
+    known = (docs.sparkSession.createDataFrame(rows, "family string, label double, text string")
+             .select("family", "label", _words(F.col("text")).alias("words")))
+    notices = [(r.family, sorted(set(r.grams))) for r in _with_grams(known).collect()]
+    grams = sorted({g for _, of in notices for g in of})
+
     # Each copy but the first lacks about one word in eight.
-    altered = altered.select("label", F.expr(
+    altered = known.select("label", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).alias("copy"),
+                           "words").select("label", F.expr(
         "filter(words, (w, i) -> copy = 0 OR pmod(xxhash64(copy, i, w), 8) > 0)").alias("words"))
     sample = (docs.where("text IS NOT NULL").select("doc_id", "text")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(OTHERS))
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(OTHERS))
     others = (sample.select(F.explode(F.split("text", "\n")).alias("line"))
               .where("NOT lower(line) RLIKE 'licen[cs]e'")
               .select(F.lit(0.0).alias("label"), _words(F.col("line")).alias("words")))
-    has = F.transform(F.array(*map(F.lit, grams)),
-                      lambda g: F.array_contains("found", g).cast("double"))
-    rows = (_grams(altered.union(others).withColumn("row", F.monotonically_increasing_id()),
-                   "row", "label").groupBy("row", "label").agg(F.collect_set("gram").alias("found")))
-    rows = stored(rows, "license-examples").select("label", array_to_vector(has).alias("features"))
-    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40).fit(rows)
-    weights = model.coefficientMatrix.toArray().T.tolist()
-    return families, spark.createDataFrame(
-        list(zip(grams, weights)), "gram long, weights array<double>"), model.interceptVector.tolist()
+    has = F.expr(f"transform({_longs(grams)}, g -> cast(array_contains(grams, g) as double))")
+    examples = stored(_with_grams(altered.union(others))
+                      .select("label", has.alias("has"), (F.xxhash64("grams") % 4 == 0).alias("left_out")),
+                      "license-examples").select("label", "left_out", array_to_vector("has").alias("features"))
+    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40).fit(
+        examples.where("NOT left_out"))
+
+    # The temperature that makes the left-out labels likeliest.
+    scored = model.transform(examples.where("left_out")).select(
+        "label", vector_to_array("rawPrediction").alias("scores"))
+    losses = scored.agg(*[F.avg(F.expr(
+        f"ln(aggregate(scores, 0D, (a, s) -> a + exp(s / {t}D))) - scores[cast(label as int)] / {t}D"))
+        for t in TEMPERATURES]).first()
+    temperature = min(zip(losses, TEMPERATURES))[1] if None not in losses else 1.0
+    return LicenseModel(families, grams, model.coefficientMatrix.toArray().tolist(),
+                        model.interceptVector.toArray().tolist(), temperature, notices)
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -84,33 +113,32 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     ``probability`` and ``shared`` (how much of a notice agrees).
 
     Paragraphs are lines.  Null and empty texts have none; documents without
-    a notice give no row.
+    a notice give no row; repeated rows give repeated notices.
     """
-    families, weights, intercepts = fit_licenses(docs)
+    model = fit_licenses(docs)
     lines = (docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                          F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-             .where("line <> ''"))
-    lines = computed_once(lines, "words", _words(F.col("line")))
-    known = notices(docs.sparkSession)
-    # Only n-grams of notices have a weight, so other paragraphs drop out here.
-    met = (_grams(lines, "doc_id", "paragraph").join(F.broadcast(weights), "gram")
-           .dropDuplicates(["doc_id", "paragraph", "gram"]))
-    sums = [F.sum(F.col("weights")[k]).alias(f"s{k}") for k in range(len(families))]
-    scores = met.groupBy("doc_id", "paragraph").agg(*sums, F.collect_set("gram").alias("found"))
-    powers = F.array(*[F.exp(F.col(f"s{k}") + b) for k, b in enumerate(intercepts)])
-    chance = F.aggregate("powers", F.lit(0.0), lambda a, x: a + x)
-    named = (scores.withColumn("powers", powers)
-             .withColumn("best", F.array_max("powers"))
-             .withColumn("probability", F.col("best") / chance)
-             .withColumn("family", F.element_at(F.array(*map(F.lit, families)),
-                                                F.array_position("powers", F.col("best")).cast("int")))
+             .where("line <> ''").select("doc_id", "paragraph", _words(F.col("line")).alias("words")))
+    known = F.expr(f"array_intersect(grams, {_longs(model.grams)})")
+    found = computed_once(_with_grams(lines), "found", known).drop("grams")
+    # With fewer n-grams than this no notice could agree.
+    least = min(SHARED * len(of) for _, of in model.notices)
+    found = found.where(F.size("found") >= least)
+
+    places = F.expr(f"transform(found, g -> cast(array_position({_longs(model.grams)}, g) as int))")
+    powers = F.array(*[F.expr(
+        f"exp(aggregate(places, {start!r}D, (a, p) -> a + element_at({_doubles(weights)}, p)) "
+        f"/ {model.temperature}D)") for start, weights in zip(model.intercepts, model.weights)])
+    scored = computed_once(computed_once(found, "places", places), "powers", powers)
+    families = F.array(*map(F.lit, model.families))
+    named = (scored.withColumn("best", F.array_max("powers"))
+             .withColumn("probability", F.expr("best / aggregate(powers, 0D, (a, x) -> a + x)"))
+             .withColumn("family", F.element_at(families, F.array_position("powers", F.col("best"))
+                                                .cast("int")))
              .where((F.col("family") != "unknown") & (F.col("probability") >= SURE)))
-    templates = (_grams(known, "family", "notice").groupBy("family", "notice")
-                 .agg(F.collect_set("gram").alias("wanted")))
-    agree = F.size(F.array_intersect("found", "wanted"))
-    templates, _ = bounded_broadcast(templates)
-    return (named.join(templates, "family")
-            .withColumn("shared", agree / F.size("wanted"))
-            .where(F.col("shared") >= SHARED)
-            .groupBy("doc_id", "paragraph", "family")
-            .agg(F.max("probability").alias("probability"), F.max("shared").alias("shared")))
+    agree = F.greatest(F.lit(0.0), *[
+        F.when(F.col("family") == family,
+               F.size(F.expr(f"array_intersect(found, {_longs(of)})")) / len(of))
+        for family, of in model.notices])
+    return (computed_once(named, "shared", agree).where(F.col("shared") >= SHARED)
+            .select("doc_id", "paragraph", "family", "probability", "shared"))

@@ -7,11 +7,13 @@ themselves; the message whose lines are quoted most is the one replied to.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.llm.storage import stored
 
+# Turns of a conversation that are searched together.
+BLOCK = 1024
 QUOTE = "^\\s*>[>\\s]*"
 
 
@@ -35,11 +37,25 @@ def link_replies(messages: DataFrame) -> DataFrame:
     A line quoted at level 1 votes for the latest earlier turn of its
     conversation that wrote it; most votes win, then the later turn.
     """
-    lines = stored(message_lines(messages), "message-lines")
-    written = lines.where("level = 0").select("conv_id", "hash", F.col("turn").alias("parent")).distinct()
-    quoted = lines.where("level = 1").select("conv_id", "turn", "hash").distinct()
-    votes = (quoted.join(written, ["conv_id", "hash"]).where("parent < turn")
-             .groupBy("conv_id", "turn", "hash").agg(F.max("parent").alias("parent")))
+    lines = stored(
+        message_lines(messages).where("level < 2 AND conv_id IS NOT NULL AND turn IS NOT NULL")
+        .groupBy("conv_id", "hash", "turn")
+        .agg(F.max(F.when(F.col("level") == 0, F.col("turn"))).alias("written"),
+             F.max("level").alias("quoted"))
+        .withColumn("block", F.floor(F.col("turn") / BLOCK)), "message-lines")
+    # The latest writer before a turn lies in the turn's block or ends an
+    # earlier one, so a line that a long conversation repeats is never
+    # gathered in one place.
+    earlier = Window.partitionBy("conv_id", "hash", "block").orderBy("turn").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("conv_id", "hash", "block").agg(F.max("written").alias("last"))
+              .withColumn("before", F.max("last").over(
+                  Window.partitionBy("conv_id", "hash").orderBy("block")
+                  .rowsBetween(Window.unboundedPreceding, -1)))
+              .where("before IS NOT NULL").drop("last"))
+    votes = (lines.withColumn("parent", F.max("written").over(earlier)).where("quoted = 1")
+             .join(blocks, ["conv_id", "hash", "block"], "left")
+             .withColumn("parent", F.coalesce("parent", "before")).where("parent IS NOT NULL"))
     return (votes.groupBy("conv_id", "turn", "parent").agg(F.count("*").alias("votes"))
             .groupBy("conv_id", "turn").agg(F.max(F.struct("votes", "parent")).alias("best"))
             .select("conv_id", "turn", "best.parent"))

@@ -225,6 +225,16 @@ def test_quotes_are_linked_and_removed(spark):
     assert got[1, 2].thread == 0 and got[1, 4].text is None and got[None, 1].parent is None
 
 
+def test_a_quote_refers_to_the_latest_writer_far_back(spark):
+    # Made-up turns; the quoted lines lie several blocks of turns before the quotes.
+    far = 3 * quotations.BLOCK
+    rows = [(1, 0, "a", "Same."), (1, 5, "b", "Same."), (1, far, "a", "> Same.\nYes."),
+            (1, far + 1, "b", "Same."), (1, far + 2, "a", "> Same.\nAgain."), (1, 5, "b", "Same.")]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {(r.turn, r.parent) for r in quotations.link_replies(messages).collect()}
+    assert got == {(far, 5), (far + 2, far + 1)}
+
+
 def test_licence_notices_are_named(spark):
     rng = np.random.default_rng(4)
     rows = [(k, "\n".join(sentence(rng, 12) for _ in range(4)), "a") for k in range(40)]
