@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.llm.components import components
 from parcelscope.llm.shingles import WIDTH, mix, shingle_sets, within
-from parcelscope.llm.storage import stored
+from parcelscope.llm.storage import map_texts, stored
 from parcelscope.operators.sizing import bounded_broadcast
 
 PERCENT = 80
@@ -70,7 +70,7 @@ def frequent_shingles(docs: DataFrame, text: str, width: int) -> tuple[np.ndarra
                     held, seen, size = [], set(), 0
         yield report()
 
-    top = (docs.select(text).mapInArrow(count, "shingle long, n long")
+    top = (docs.select(text).transform(map_texts, count, "shingle long, n long")
            .groupBy("shingle").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "shingle").limit(ORDERED).toArrow())
     values = np.array(top["shingle"], np.int64).view(np.uint64)
@@ -99,8 +99,8 @@ def outlines(docs: DataFrame, key: str, text: str, width: int, common: np.ndarra
                  pa.array(seeds, pa.list_(pa.int64())), pa.array(spread, pa.binary())],
                 ["id", "n", "one", "two", "rare", "seeds", "spread"])
 
-    return docs.select(F.col(key).cast("long").alias("id"), text).mapInArrow(
-        outline, "id long, n long, one long, two long, rare long, seeds array<long>, spread binary")
+    return docs.select(F.col(key).cast("long").alias("id"), text).transform(
+        map_texts, outline, "id long, n long, one long, two long, rare long, seeds array<long>, spread binary")
 
 
 def _prefixes(docs: DataFrame, text: str, width: int, percent: int, common: np.ndarray,
@@ -131,8 +131,8 @@ def _prefixes(docs: DataFrame, text: str, width: int, percent: int, common: np.n
                      pa.array(place.astype(np.int64))],
                     ["shingle", "grp", "id", "n", "place"])
 
-    return docs.select("id", "grp", text).mapInArrow(
-        prefix, "shingle long, grp long, id long, n long, place long")
+    return docs.select("id", "grp", text).transform(
+        map_texts, prefix, "shingle long, grp long, id long, n long, place long")
 
 
 def _needed(n: str, m: str, percent: int) -> str:
@@ -156,7 +156,7 @@ def _suffix_filter(pairs: DataFrame, outline: DataFrame, percent: int) -> DataFr
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(kept),
                                               batch.column(1).filter(kept)], ["a", "b"])
 
-    return both.mapInArrow(keep, "a long, b long").distinct()
+    return both.transform(map_texts, keep, "a long, b long").distinct()
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, text: str, width: int,
@@ -183,9 +183,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, text: str, width: int,
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(linked),
                                               batch.column(1).filter(linked)], ["a", "b"])
 
-    sets = docs.join(wanted, "id").select("id", text).mapInArrow(collect, "id long, found binary")
+    sets = docs.join(wanted, "id").select("id", text).transform(map_texts, collect, "id long, found binary")
     return (pairs.join(sets.toDF("b", "y"), "b").join(sets.toDF("a", "x"), "a")
-            .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").distinct())
+            .select("a", "b", "x", "y").transform(map_texts, compare, "a long, b long").distinct())
 
 
 def _typical_pairs(sets: DataFrame, percent: int) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.llm import boosted_trees
 from parcelscope.llm.shingles import EXACT, groups, mix, word_hashes
+from parcelscope.llm.storage import map_texts
 
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(65, 91))
@@ -96,7 +97,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> boo
 
     table = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
              .select(F.col("quality").cast("long").alias("quality"), "text")
-             .mapInArrow(measure, "quality long, " + ", ".join(f"{f} double" for f in FEATURES))
+             .transform(map_texts, measure, "quality long, " + ", ".join(f"{f} double" for f in FEATURES))
              .orderBy("quality", *FEATURES).toArrow())
     rows = np.stack([np.asarray(table[f], float) for f in FEATURES], 1)
     return boosted_trees.fit(rows, np.asarray(table["quality"], float),
@@ -120,8 +121,8 @@ def judge_quality(docs: DataFrame, model: boosted_trees.Trees,
                  pa.array(~failed & (chance >= keep_from))],
                 ["doc_id", *COUNTS, "base_failed", "quality", "kept"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        judge, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").transform(
+        map_texts, judge, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS)
         + ", base_failed boolean, quality double, kept boolean")
 
 
@@ -136,4 +137,4 @@ def keep_good(docs: DataFrame, model: boosted_trees.Trees,
             good = model.probability(features(counts)) >= keep_from
             yield batch.filter(pa.array(good & ~base_failed(counts)))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.transform(map_texts, keep, docs.schema)

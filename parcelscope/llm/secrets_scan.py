@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelscope.llm.storage import map_texts
+
 BASE_KINDS = ["assign", "access", "hex"]
 # Formats whose last characters are a checksum of the rest, or whose digits
 # have a check digit.
@@ -127,5 +129,5 @@ def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)],
                                              [key, "secrets"])
 
-    return docs.select(F.col(key).cast("long").alias(key), text).mapInArrow(
-        scan, f"`{key}` long, secrets array<struct<kind: string, start: long, end: long>>")
+    return docs.select(F.col(key).cast("long").alias(key), text).transform(
+        map_texts, scan, f"`{key}` long, secrets array<struct<kind: string, start: long, end: long>>")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.llm.entropy_coder import FrequencyTable, decode, encode
-from parcelscope.llm.storage import stored
+from parcelscope.llm.storage import map_texts, stored
 
 # Documents are coded in groups of about this many tokens.
 GROUP = 1 << 20
@@ -37,7 +37,7 @@ def _token_counts(ids: DataFrame, kind: str) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
 
-    rows = (ids.select("ids").mapInArrow(count, "token long, n long")
+    rows = (ids.select("ids").transform(map_texts, count, "token long, n long")
             .groupBy("token").agg(F.sum("n").alias("n")).orderBy("token").toArrow())
     if not len(rows):
         return np.zeros(1, np.int64)
@@ -77,7 +77,7 @@ def write_token_files(ids: DataFrame, path: str, kind: str = "<u4") -> None:
     # Coding comes after the sort, whose sampling would otherwise repeat it.
     (ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
      .select("doc_id", F.spark_partition_id().alias("part"), "ids")
-     .mapInArrow(code, "doc_id long, n_tokens long, part int, blocks binary, before long")
+     .transform(map_texts, code, "doc_id long, n_tokens long, part int, blocks binary, before long")
      .write.parquet(f"{path}/documents"))
     (ids.sparkSession.createDataFrame([(frequencies.tolist(),)], "frequencies array<long>")
      .coalesce(1).write.parquet(f"{path}/table"))
@@ -115,5 +115,5 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
 
     return (rows.join(F.broadcast(starts), "part")
             .select("doc_id", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "blocks")
-            .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"
+            .transform(map_texts, read, "doc_id long, start long, n_tokens long, ids_crc32 long"
                         + ", ids binary" * with_ids))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from parcelscope.llm.shingles import EXACT, WHITE, groups, within, word_hashes
+from parcelscope.llm.storage import map_texts
 
 # Words, and parts of words, that a worker remembers before it starts anew,
 # which bounds its memory.
@@ -145,5 +146,5 @@ def token_ids(docs: DataFrame, vocabulary: str, end_id: int, kind: str = "<u4")
                 ids = pa.array([x + end for x in tokenizer.encode(part.column(1), kind)], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        encode, "doc_id long, ids binary")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").transform(
+        map_texts, encode, "doc_id long, ids binary")

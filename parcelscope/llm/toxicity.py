@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelscope.llm.storage import map_texts
+
 WORD = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"[^.!?\n]+")
 STEM = 4  # letters of a longer word that count as a feature of their own
@@ -71,7 +73,7 @@ def _telling_features(sample: DataFrame) -> list[str]:
 
     totals = sample.agg(F.sum("toxic"), F.count("*")).first()
     toxic, clean = totals[0] or 0, totals[1] - (totals[0] or 0)
-    rows = (sample.select("toxic", "text").mapInArrow(count, "feature string, clean long, toxic long")
+    rows = (sample.select("toxic", "text").transform(map_texts, count, "feature string, clean long, toxic long")
             .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
             .where(F.col("toxic") >= 4)
             .where(F.col("toxic") * (clean + 1) > 4 * (F.col("clean") + 1) * toxic)
@@ -103,7 +105,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, round
                 ["doc_id", "toxic", "bag"])
 
     bags = (table.select("doc_id", "toxic", "text")
-            .mapInArrow(sentences, "doc_id long, toxic long, bag array<array<long>>")
+            .transform(map_texts, sentences, "doc_id long, toxic long, bag array<array<long>>")
             .where("size(bag) > 0").orderBy("doc_id", "bag").toArrow())
     labels_of = np.asarray(bags["toxic"], float)
     sentence_of, feature_of, of = [], [], []
@@ -152,6 +154,6 @@ def score_toxicity(docs: DataFrame, model: SentenceModel,
                                                        ("score", pa.float64())])))],
                 ["doc_id", "score", "predicted", "sentences"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        score, "doc_id long, score double, predicted int, "
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").transform(
+        map_texts, score, "doc_id long, score double, predicted int, "
                "sentences array<struct<start: long, end: long, score: double>>")
