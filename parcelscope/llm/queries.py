@@ -35,12 +35,15 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(pages, outcomes, URL_RULES)
 
 
-def encoded(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def encoded(spark: SparkSession, docs: DataFrame, order: tuple[str, ...] = ()) -> DataFrame:
     """Write all documents as token files and describe what the files hold:
-    each document's first place, token count and checksum."""
+    each document's first place, token count and checksum.
+
+    Documents are sorted by the columns of ``order``, or else by id.
+    """
     path = new_work_folder(spark, "token-files")
-    ids = tokens.token_ids(docs, tokens.read_vocabulary(VOCABULARY), END_ID, ID_KIND)
-    token_files.write_token_files(ids, path, ID_KIND)
+    ids = tokens.token_ids(docs, tokens.read_vocabulary(VOCABULARY), END_ID, ID_KIND, order)
+    token_files.write_token_files(ids, path, ID_KIND, order or ("doc_id", "ids"))
     return token_files.read_token_files(spark, path, with_ids=False)
 
 

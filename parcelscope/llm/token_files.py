@@ -1,4 +1,4 @@
-"""Token files: documents as entropy-coded token ids, in ascending id order.
+"""Token files: documents as entropy-coded token ids, in a chosen order.
 
 A token folder holds two Parquet tables.  ``table`` has the frequency of
 every token, shared by all documents.  ``documents`` has one row per
@@ -46,10 +46,12 @@ def _token_counts(ids: DataFrame, kind: str) -> np.ndarray:
     return counts
 
 
-def write_token_files(ids: DataFrame, path: str, kind: str = "<u4") -> None:
+def write_token_files(ids: DataFrame, path: str, kind: str = "<u4",
+                      order: tuple[str, ...] = ("doc_id", "ids")) -> None:
     """Write ``doc_id`` and ``ids`` (numbers of this numpy type) to ``path``.
 
-    Repeated rows and ids are kept; a null id comes first.
+    Documents follow each other by the columns of ``order``, by default in
+    ascending id order.  Repeated rows and ids are kept; a null comes first.
     """
     ids = stored(ids, "token-ids")
     counts = _token_counts(ids, kind)
@@ -75,7 +77,7 @@ def write_token_files(ids: DataFrame, path: str, kind: str = "<u4") -> None:
             before += int(ends[-1]) if len(ends) else 0
 
     # Coding comes after the sort, whose sampling would otherwise repeat it.
-    (ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    (ids.repartitionByRange(*[c for c in order if c != "ids"]).sortWithinPartitions(*order)
      .select("doc_id", F.spark_partition_id().alias("part"), "ids")
      .transform(map_texts, code, "doc_id long, n_tokens long, part int, blocks binary, before long")
      .write.parquet(f"{path}/documents"))

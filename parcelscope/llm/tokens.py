@@ -129,11 +129,13 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
-def token_ids(docs: DataFrame, vocabulary: str, end_id: int, kind: str = "<u4") -> DataFrame:
+def token_ids(docs: DataFrame, vocabulary: str, end_id: int, kind: str = "<u4",
+              keep: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id`` and ``ids`` of every row, as numbers of ``kind`` (a numpy
     type; by default little-endian unsigned 32-bit).
 
     ``end_id`` closes each document; a null or empty text is only that.
+    Columns named in ``keep`` stay beside them.
     """
     end = np.array([end_id], kind).tobytes()
 
@@ -144,7 +146,9 @@ def token_ids(docs: DataFrame, vocabulary: str, end_id: int, kind: str = "<u4")
             for at in range(0, len(batch), 2000):
                 part = batch.slice(at, 2000)
                 ids = pa.array([x + end for x in tokenizer.encode(part.column(1), kind)], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays([part.column(0), ids, *part.columns[2:]],
+                                                 ["doc_id", "ids", *keep])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").transform(
-        map_texts, encode, "doc_id long, ids binary")
+    kept = "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in keep)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *keep).transform(
+        map_texts, encode, f"doc_id long, ids binary{kept}")

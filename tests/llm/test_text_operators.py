@@ -10,9 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from parcelscope.llm import (boosted_trees, decontamination, entropy_coder, jaccard_join, licenses,
                              mixing, quality, quotations, secrets_scan, token_files, tokens,
                              toxicity, url_filter)
+from parcelscope.llm.storage import stored
 from parcelscope.session import new_work_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -203,6 +205,15 @@ def test_mix_meets_targets_and_repeats(spark, odd_rows):
     assert arranged.columns == docs.columns and arranged.count() == sum(r.copies for r in mix)
 
 
+def test_token_files_keep_the_training_order(spark, odd_rows):
+    arranged = stored(corpus_pipeline.source_mixing(spark, documents(spark, odd_rows), ""), "arranged")
+    files = sorted(arranged.select("doc_id", "_metadata.file_name", "_metadata.row_index").collect(),
+                   key=lambda r: r[1:])
+    order = [r.doc_id for r in files]
+    got = corpus_pipeline.token_output(spark, arranged, "").orderBy("start").collect()
+    assert [r.doc_id for r in got] == order != sorted(order, key=lambda i: i or 0)
+
+
 def test_reworded_questions_are_found_only_if_consistent(spark):
     question = "So Tom has 12 apples and gives 5 kg of pears to Mary who eats 12 of them daily."
     rows = [(1, "Before it. " + question + " After it.", "a"), (2, None, "a"), (3, "", "a"),
