@@ -6,7 +6,9 @@ paragraphs of the corpus, which teach it the class "unknown".  A prediction
 stands only if the paragraph shares enough n-grams with a notice of that
 family.
 
-All of it happens inside a paragraph's row, so nothing is shuffled.
+A paragraph is a line or a run of lines, as notices are often wrapped.  Texts
+that cannot hold a notice are dropped first, inside their rows; only the few
+others are cut into runs.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ OTHERS = 300
 SURE = 0.7
 # Share of a notice's n-grams that must occur in the paragraph.
 SHARED = 0.6
+# N-grams that a further line must add to a notice.
+LINE = 3
 # Divisors tried to calibrate the scores on examples left out of the fit.
 TEMPERATURES = (0.5, 0.75, 1.0, 1.5, 2.0, 3.0, 4.0)
 
@@ -108,19 +112,68 @@ def fit_licenses(docs: DataFrame) -> LicenseModel:
                         model.interceptVector.toArray().tolist(), temperature, notices)
 
 
+def _may_hold(docs: DataFrame, notices: list[tuple[str, list[int]]]) -> DataFrame:
+    """The rows whose whole text has enough n-grams of some notice; no part of
+    another text can agree with one."""
+    every = sorted({g for _, of in notices for g in of})
+    found = computed_once(_with_grams(docs.withColumn("words", _words(F.col("text")))), "found",
+                          F.expr(f"array_intersect(grams, {_longs(every)})")).drop("grams")
+    least = min(SHARED * len(of) for _, of in notices)
+    enough = " OR ".join(f"size(array_intersect(found, {_longs(of)})) >= {SHARED * len(of)!r}D"
+                         for _, of in notices)
+    return found.where(F.size("found") >= least).where(enough).drop("found")
+
+
+def _runs(docs: DataFrame, longest: int) -> DataFrame:
+    """Each line, and each run of lines that a notice could be wrapped over, as
+    ``words``: ``row``, ``doc_id``, ``paragraph`` (the first line's number) and
+    ``lines``.  A line without words ends a run, and so do ``longest`` words
+    between its first and last line."""
+    split = computed_once(docs, "each", F.transform(F.split("text", "\n"), _words)).drop("text")
+    split = computed_once(split, "sizes", F.expr("transform(each, l -> size(l))"))
+    from_line = F.expr(f"""transform(each, (l, i) -> slice(each, i + 1, aggregate(
+        slice(sizes, i + 2, {longest + 1}), struct(1 AS n, 0 AS inner, sizes[i] > 0 AS more),
+        (a, x) -> CASE WHEN a.more AND x > 0 AND a.inner < {longest}
+                       THEN struct(a.n + 1 AS n, a.inner + x AS inner, true AS more)
+                       ELSE struct(a.n AS n, a.inner AS inner, false AS more) END, a -> a.n)))""")
+    return (split.select("row", "doc_id", F.posexplode(from_line).alias("paragraph", "each"))
+            .where("size(each[0]) > 0")
+            .select("row", "doc_id", "paragraph", "each", F.expr("explode(sequence(1, size(each))) AS lines"))
+            .select("row", "doc_id", "paragraph", "lines", F.expr("flatten(slice(each, 1, lines)) AS words")))
+
+
+def _each_once(found: DataFrame) -> DataFrame:
+    """Of overlapping runs of lines, the one that agrees with most of a notice.
+
+    A line has to add more than ``LINE`` n-grams to belong to the notice.
+    """
+    best = F.array_sort(F.collect_list(F.struct(
+        (F.col("lines") * LINE - F.col("agreeing")).alias("rank"), "lines", "paragraph", "family",
+        "probability", "shared")))
+    apart = F.expr("""aggregate(runs, slice(runs, 1, 0), (kept, r) -> CASE
+        WHEN exists(kept, k -> k.paragraph < r.paragraph + r.lines AND r.paragraph < k.paragraph + k.lines)
+        THEN kept ELSE concat(kept, array(r)) END)""")
+    return (found.groupBy("row", "doc_id").agg(best.alias("runs"))
+            .select("doc_id", F.inline(apart))
+            .select("doc_id", "paragraph", "family", "probability", "shared"))
+
+
 def find_licenses(docs: DataFrame) -> DataFrame:
     """Licence notices: ``doc_id``, ``paragraph`` (its number), ``family``,
     ``probability`` and ``shared`` (how much of a notice agrees).
 
-    Paragraphs are lines.  Null and empty texts have none; documents without
-    a notice give no row; repeated rows give repeated notices.
+    A paragraph's number is that of the line it begins in; a notice wrapped
+    over several lines is reported once.  Null and empty texts have none;
+    documents without a notice give no row; repeated rows give repeated notices.
     """
     model = fit_licenses(docs)
-    lines = (docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                         F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-             .where("line <> ''").select("doc_id", "paragraph", _words(F.col("line")).alias("words")))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text <> ''")
+    texts = stored(_may_hold(texts, model.notices)
+                   .withColumn("row", F.monotonically_increasing_id()), "license-texts")
+    # A notice has fewer words than n-grams, which leaves room for added ones.
+    runs = _runs(texts, max(len(of) for _, of in model.notices))
     known = F.expr(f"array_intersect(grams, {_longs(model.grams)})")
-    found = computed_once(_with_grams(lines), "found", known).drop("grams")
+    found = computed_once(_with_grams(runs), "found", known).drop("grams")
     # With fewer n-grams than this no notice could agree.
     least = min(SHARED * len(of) for _, of in model.notices)
     found = found.where(F.size("found") >= least)
@@ -136,9 +189,11 @@ def find_licenses(docs: DataFrame) -> DataFrame:
              .withColumn("family", F.element_at(families, F.array_position("powers", F.col("best"))
                                                 .cast("int")))
              .where((F.col("family") != "unknown") & (F.col("probability") >= SURE)))
-    agree = F.greatest(F.lit(0.0), *[
-        F.when(F.col("family") == family,
-               F.size(F.expr(f"array_intersect(found, {_longs(of)})")) / len(of))
+    # Of each notice of the family: n-grams that agree, and their share.
+    agree = F.array(*[F.when(F.col("family") == family, F.struct(
+        F.size(F.expr(f"array_intersect(found, {_longs(of)})")).alias("n"), F.lit(len(of)).alias("of")))
         for family, of in model.notices])
-    return (computed_once(named, "shared", agree).where(F.col("shared") >= SHARED)
-            .select("doc_id", "paragraph", "family", "probability", "shared"))
+    agree = F.filter(agree, lambda a: a.n / a.of >= SHARED)
+    return _each_once(computed_once(named, "agree", agree).where("size(agree) > 0")
+                      .withColumn("agreeing", F.expr("array_max(transform(agree, a -> a.n))"))
+                      .withColumn("shared", F.expr("array_max(transform(agree, a -> a.n / a.of))")))

@@ -255,6 +255,32 @@ def test_licence_notices_are_named(spark):
     assert got == {(50, 1, "mit"), (51, 0, "apache")}
 
 
+def test_wrapped_licence_notices_are_found_once(spark):
+    rng = np.random.default_rng(6)
+    headers = {
+        "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights""",
+        "gpl": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.""",
+        "bsd": """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are
+ * met:""",
+        "apache": """// Licensed under the Apache License, Version 2.0 (the "License");
+// you may not use this file except in compliance with the License.
+// You may obtain a copy of the License at""",
+    }
+    rows = [(k, "\n".join(sentence(rng, 12) for _ in range(4)), "a") for k in range(40)]
+    rows += [(50 + k, f"{sentence(rng, 9)}\n{sentence(rng, 9)} the\n{text}\n{sentence(rng, 9)}", "a")
+             for k, text in enumerate(headers.values())]
+    rows.append((60, "Released under the MIT License.\nLicensed under CC BY 4.0.", "a"))
+    got = sorted((r.doc_id, r.paragraph, r.family)
+                 for r in licenses.find_licenses(documents(spark, rows)).collect())
+    assert got == [(50 + k, 2, family) for k, family in enumerate(headers)] + [(60, 0, "mit"), (60, 1, "cc")]
+
+
 @pytest.mark.parametrize("apply", [
     jaccard_join.similar_documents, mixing.mix_documents, secrets_scan.scan_secrets,
     licenses.find_licenses,
