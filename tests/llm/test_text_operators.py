@@ -224,6 +224,16 @@ def test_reworded_questions_are_found_only_if_consistent(spark):
     assert set(got) == {1, 4} and got[1].place == 2 and got[1].changed == 0 and got[4].changed > 0
 
 
+def test_short_questions_and_ones_full_of_values_are_found(spark):
+    questions = ["What is the capital of France?", "Add 12 and 7 and 30 and 5 and 9 and 41.", "Who wrote Hamlet?",
+                 "1 2 3 4 5 6 7 8 9 10"]
+    rows = [(k, f"Some words. {q} More words.", "a") for k, q in enumerate(questions)]
+    rows += [(10, "What is the capital of Peru?", "a"), (11, "Who wrote Faust?", "a"), (12, "9 8 7 6 5 4 3 2 1 0", "a")]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.place) for r in decontamination.find_leaks(documents(spark, rows), items).collect()}
+    assert got == {(k, k, 2) for k in range(4)} | {(10, 0, 0)}
+
+
 def test_quotes_are_linked_and_removed(spark):
     rows = [(1, 0, "user", "How are\nyou today?"), (1, 1, "assistant", "> how  are\n> you today?\nFine."),
             (1, 2, "user", ">> How are\n> Fine.\nGood."), (1, 3, "user", "> How are\nAgain."),
