@@ -18,7 +18,7 @@ from parcelscope.operators.sizing import bounded_broadcast
 
 WINDOW = 8
 # Words put in or left out move the rest of an item by at most this much.
-SHIFT = 0
+SHIFT = 4
 # So many words in a row must agree for a moved part to count.
 PASSAGE = 4
 # A window says little unless this many of its words are ordinary ones.

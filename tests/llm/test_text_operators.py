@@ -234,6 +234,16 @@ def test_short_questions_and_ones_full_of_values_are_found(spark):
     assert got == {(k, k, 2) for k in range(4)} | {(10, 0, 0)}
 
 
+def test_copies_with_words_put_in_or_left_out_are_found(spark):
+    question = ("On the way home Tom counted 12 red birds that sat on the old wall and "
+                "then he asked how many wings they had.")
+    rows = [(1, question.replace("sat on", "sat quietly on"), "a"), (2, question.replace("sat ", ""), "a"),
+            (3, question.replace("Tom", "Mary Ann"), "a"), (4, question[:40], "a")]
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    got = {r.doc_id: r for r in decontamination.find_leaks(documents(spark, rows), items).collect()}
+    assert set(got) == {1, 2, 3} and all(r.place == 0 and r.coverage > .9 for r in got.values())
+
+
 def test_quotes_are_linked_and_removed(spark):
     rows = [(1, 0, "user", "How are\nyou today?"), (1, 1, "assistant", "> how  are\n> you today?\nFine."),
             (1, 2, "user", ">> How are\n> Fine.\nGood."), (1, 3, "user", "> How are\nAgain."),
