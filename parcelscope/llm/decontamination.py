@@ -189,7 +189,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED)
     near = computed_once(near.where("size(passages) > 0"), "met", F.expr("""array_union(
         filter(sequence(0, size(item_words) - 1), i -> place + i >= 0 AND item_words[i] = get(words, place + i)),
         transform(passages, p -> p.i))"""))
-    near = computed_once(near, "sure", F.expr(_agreeing(f"least({PASSAGE}, width)")))
+    # Values are compared in whole windows only: elsewhere placeholders meet by chance.
+    near = computed_once(near, "sure", F.expr(_agreeing("width")))
     slots = F.expr(f"""array_distinct(transform(
         filter(sure, s -> NOT literal AND item_words[s.i] IN {PLACEHOLDERS}),
         s -> struct(item_words[s.i] AS kind, item_values[s.i] AS old, values[place + s.d + s.i] AS new)))""")
@@ -197,9 +198,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED)
     return (computed_once(near, "slots", slots)
             .withColumn("coverage", F.expr("size(met) / size(item_words)"))
             .where(F.col("coverage") >= F.when(F.col("whole"), 1.0).otherwise(covered))
-            # Each old value stands for one new value, and the other way round.
-            .where("size(array_distinct(transform(slots, x -> struct(x.kind, x.old)))) = size(slots) "
-                   "AND size(array_distinct(transform(slots, x -> struct(x.kind, x.new)))) = size(slots)")
+            # Each old value stands for one new value.
+            .where("size(array_distinct(transform(slots, x -> struct(x.kind, x.old)))) = size(slots)")
             .withColumn("place", F.expr(f"word_at[place + {first}.d + {first}.i] - item_at[{first}.i]"))
             .groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("coverage", (-F.col("place")).alias("place"),

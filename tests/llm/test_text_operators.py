@@ -244,6 +244,13 @@ def test_copies_with_words_put_in_or_left_out_are_found(spark):
     assert set(got) == {1, 2, 3} and all(r.place == 0 and r.coverage > .9 for r in got.values())
 
 
+def test_two_values_may_become_the_same(spark):
+    question = "So Tom has 12 apples and then he gives 5 kg of ripe pears to his old aunt."
+    rows = [(1, question.replace("12", "7").replace("5", "7"), "a")]
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    assert [r.changed for r in decontamination.find_leaks(documents(spark, rows), items).collect()] == [2]
+
+
 def test_quotes_are_linked_and_removed(spark):
     rows = [(1, 0, "user", "How are\nyou today?"), (1, 1, "assistant", "> how  are\n> you today?\nFine."),
             (1, 2, "user", ">> How are\n> Fine.\nGood."), (1, 3, "user", "> How are\nAgain."),
