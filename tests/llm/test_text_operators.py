@@ -263,6 +263,19 @@ def test_quotes_are_linked_and_removed(spark):
     assert got[1, 2].thread == 0 and got[1, 4].text is None and got[None, 1].parent is None
 
 
+def test_wrapped_and_nested_quotes_are_linked(spark):
+    # Made-up turns.
+    rows = [(1, 0, "a", "The parcel left the depot on Monday and has not been seen since. Where is it?"),
+            (1, 1, "b", "Something else."),
+            (1, 2, "b", "> The parcel left the depot on Monday\n> and has not been seen\n> since. Where is it?\nHere."),
+            (1, 3, "a", "Something else again."),
+            (1, 4, "a", ">> The parcel left the depot on Monday and has not\n>> been seen since.\nThanks."),
+            (2, 0, "a", "Is it raining?"), (2, 1, "b", "No idea."), (2, 2, "a", "> > Is it raining?\nIt is.")]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {(r.conv_id, r.turn, r.parent) for r in quotations.link_replies(messages).collect()}
+    assert got == {(1, 2, 0), (1, 4, 2), (2, 2, 0)}
+
+
 def test_a_quote_refers_to_the_latest_writer_far_back(spark):
     # Made-up turns; the quoted lines lie several blocks of turns before the quotes.
     far = 3 * quotations.BLOCK
