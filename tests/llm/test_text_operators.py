@@ -68,6 +68,14 @@ def test_similarity_groups_equal_brute_force(spark, odd_rows):
             assert (row.n_shingles, row.component_id) == (len(sets[row.doc_id]), lowest[row.doc_id])
 
 
+def test_different_texts_under_one_id_are_kept(spark):
+    rng = np.random.default_rng(8)
+    copied, one, two = (sentence(rng, 60) for _ in range(3))
+    rows = [(1, copied, "a"), (2, copied, "a"), (2, one, "a"), (2, one, "a"), (2, two, "b"), (None, two, "b")]
+    got = corpus_pipeline.near_duplicates(spark, documents(spark, rows), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == sorted([(1, copied), (2, one), (2, two), (0, two)])
+
+
 def test_entropy_coder_round_trip_and_damage():
     rng = np.random.default_rng(5)
     arrays = [rng.zipf(1.3, n).clip(0, 40_000).astype("<u2") for n in (0, 1, 4, 4095, 4096, 4097, 20_000)]
