@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.operators import alerts, counts, lines, locations, orders, patterns, readings, windows
+from parcelscope.operators import (
+    alerts, counts, lines, locations, nearest, orders, patterns, readings, routes, windows,
+)
 from parcelscope.session import new_work_folder
 from parcelscope.sources.feed import read_table
 from parcelscope.sources.textlines import read_text_lines, write_text_lines
@@ -308,3 +310,24 @@ def flight_warning_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Real flight warnings per shipment with the earliest second window end."""
     pairs = patterns.flight_pattern(_stored_summary(spark, folder), per_shipment=True)
     return alerts.flight_warning_counts(pairs)
+
+
+# --- routes and places -------------------------------------------------------
+
+def nearest_location(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest known location of every usable position."""
+    return nearest.nearest_location(_telemetry(spark, folder), _places(spark, folder))
+
+
+def shipment_stops(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shipment's stops at German locations, in order."""
+    return routes.shipment_stops(routes.positions(_telemetry(spark, folder), DROP),
+                                 routes.places_by_cell(_german_places(spark, folder), DROP))
+
+
+def drop_alert_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every drop alert with the shipment's last position and the German
+    locations there."""
+    return routes.drop_alert_locations(drop_pattern(spark, folder),
+                                       routes.positions(_telemetry(spark, folder), DROP),
+                                       routes.places_by_cell(_german_places(spark, folder), DROP))

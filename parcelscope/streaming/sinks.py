@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from parcelscope.sources.commits import nothing_written
+
 log = logging.getLogger(__name__)
 
 # Default trigger: one micro-batch, and so one checkpoint, every 15 seconds.
@@ -63,12 +65,6 @@ def _newest(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     return grouped.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def _nothing_written(error: AnalysisException) -> bool:
-    """Whether a read failed because the folder is missing or has no files;
-    damaged files must not pass for an empty table."""
-    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
-
 def _newest_snapshot(spark: SparkSession, snapshots: str | None):
     """(folder, batch id) of the newest complete snapshot, or (None, -1).
 
@@ -79,7 +75,7 @@ def _newest_snapshot(spark: SparkSession, snapshots: str | None):
     try:
         marks = spark.read.text(f"{snapshots}/marks")
     except AnalysisException as error:
-        if not _nothing_written(error):
+        if not nothing_written(error):
             raise
         return None, -1
     parts = F.split(F.col("value"), " ")
@@ -122,7 +118,7 @@ def latest_rows(spark: SparkSession, sink: str, keys: Iterable[str], values: Ite
     try:
         log = _log_since(spark, sink, keys, values, upto)
     except AnalysisException as error:
-        if not _nothing_written(error) or (schema is None and snap is None):
+        if not nothing_written(error) or (schema is None and snap is None):
             raise
         log = None
     combined = _with_snapshot(spark, snap, upto, keys, values, log)

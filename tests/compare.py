@@ -78,3 +78,13 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float =
     for i, (ra, re_) in enumerate(zip(a, e)):
         ok = len(ra) == len(re_) and all(_close(x, y, rel) for x, y in zip(ra, re_))
         assert ok, f"row {i} differs:\n  got      {ra}\n  expected {re_}"
+
+
+def spark_rows(df) -> pd.DataFrame:
+    """A Spark result whose nulls stay apart from NaN in every type."""
+    return pd.DataFrame(df.collect(), columns=df.columns, dtype=object)
+
+
+def duck_rows(relation) -> pd.DataFrame:
+    """A DuckDB result whose nulls stay apart from NaN in every type."""
+    return pd.DataFrame(relation.fetchall(), columns=relation.columns, dtype=object)
