@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.text import MISSING, to_number
+from parcelscope.operators.windows import order_key
 
 # Kilograms per unit of the order export's weight units (unit text as written).
 KG_PER_UNIT = {"kg": 1.0, "KG": 1.0, "g": 0.001, "lb": 0.45359237}
@@ -34,6 +35,24 @@ def current_order_status(orders: DataFrame) -> DataFrame:
                     "n_rows"))
 
 
+def order_tracking(orders: DataFrame, readings: DataFrame) -> DataFrame:
+    """Every order's newest status with its shipment's last contact and last
+    reported position.
+
+    ``readings`` come without re-delivered copies.  Orders whose shipment
+    never reported keep nulls.  Readings are reduced to one row per shipment,
+    partially before the shuffle, so a busy shipment stays cheap.
+    """
+    positioned = (F.col("latitude") != F.lit(MISSING)) & (F.col("longitude") != F.lit(MISSING))
+    arrival = order_key("arrival_ts", "seq")
+    place = F.struct(F.col("arrival_ts").alias("position_ts"), "latitude", "longitude")
+    seen = readings.groupBy("shipment_number").agg(
+        F.max("arrival_ts").alias("last_contact"),
+        F.max_by(place, F.when(positioned, arrival)).alias("_place"))
+    return (current_order_status(orders).join(seen, "shipment_number", "left")
+            .select("id", "shipment_number", "status", "last_contact", "_place.*"))
+
+
 def weight_kg(orders: DataFrame) -> F.Column:
     """An order's weight in kilograms, or null when value or unit is unusable."""
     factor = None

@@ -17,7 +17,7 @@ from parcelscope.operators import locations
 from parcelscope.operators.counts import provider_profile
 from parcelscope.operators.locations import LOCATION_FIELDS
 from parcelscope.schemas import ORDER_SCHEMA, READING_FIELDS, text_schema
-from parcelscope.sources.delimited import read_delimited, read_masked
+from parcelscope.sources.delimited import read_delimited, read_masked, split_by_width
 from parcelscope.sources.documents import query_documents
 from parcelscope.sources.textlines import write_text_lines
 
@@ -117,3 +117,20 @@ def location_match_job(spark: SparkSession, documents_path: str, readings_path:
 
 __all__ = ["order_status_job", "event_profile_job", "german_locations_job",
            "location_match_job", "READING_EXPORT_SCHEMA", "ORDER_STATUS_MASK", "LOCATION_FIELDS"]
+
+
+def order_export_job(spark: SparkSession, orders_path: str, orders_table: str, aside_table: str,
+                     on_error: str = "fail") -> DataFrame:
+    """Load an order export into a table, checking every row's width.
+
+    A row with too few or too many fields fails the job by default; with
+    ``on_error="drop"`` it goes to ``aside_table`` as written, with its number
+    of fields.  Returns the rows set aside.
+    """
+    if on_error == "fail":
+        accepted, aside = read_delimited(spark, orders_path, ORDER_SCHEMA), None
+    else:
+        accepted, aside = split_by_width(spark, orders_path, ORDER_SCHEMA)
+    accepted.write.parquet(orders_table)
+    (spark.createDataFrame([], "line string, n_fields int") if aside is None else aside).write.parquet(aside_table)
+    return spark.read.parquet(aside_table)

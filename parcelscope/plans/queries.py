@@ -292,7 +292,8 @@ def _stored_summary(spark, folder):
 def flight_pattern(spark: SparkSession, folder: str) -> DataFrame:
     """High-speed windows followed within 20 s by high-altitude windows,
     across all shipments."""
-    return patterns.flight_pattern(_stored_summary(spark, folder))
+    return patterns.flight_pattern(_stored_summary(spark, folder),
+                                   pairs_per_task=patterns.PAIRS_PER_TASK)
 
 
 def flight_warnings(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,3 +332,9 @@ def drop_alert_locations(spark: SparkSession, folder: str) -> DataFrame:
     return routes.drop_alert_locations(drop_pattern(spark, folder),
                                        routes.positions(_telemetry(spark, folder), DROP),
                                        routes.places_by_cell(_german_places(spark, folder), DROP))
+
+
+def order_tracking(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every order stands: status, last contact and last position."""
+    return orders.order_tracking(read_table(spark, folder, "shipment_orders"),
+                                 readings.first_deliveries(_telemetry(spark, folder)))

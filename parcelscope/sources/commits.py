@@ -36,7 +36,8 @@ def nothing_written(error: AnalysisException) -> bool:
 def _log(spark: SparkSession, store: str) -> list[dict]:
     """The store's commits, one per step."""
     try:
-        lines = spark.read.text(f"{store}/commits").collect()
+        lines = (spark.read.option("recursiveFileLookup", "true").text(f"{store}/commits")
+                 .collect())
     except AnalysisException as error:
         if not nothing_written(error):
             raise
@@ -68,8 +69,10 @@ def commit(spark: SparkSession, store: str, step: str, tables: Mapping[str, Data
         rows.write.partitionBy(*columns).parquet(f"{store}/{name}/write={write}")
     line = json.dumps({"step": step, "write": write, "tables": list(tables),
                        "replaces": list(replaces)})
+    # A folder per commit: two jobs that write into one folder at a time would
+    # remove each other's unfinished files.
     (spark.createDataFrame([(line,)], "value string").coalesce(1)
-     .write.mode("append").text(f"{store}/commits"))
+     .write.text(f"{store}/commits/{write}"))
     return True
 
 

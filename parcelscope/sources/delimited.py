@@ -36,14 +36,19 @@ def _restore_empty(df: DataFrame, names) -> DataFrame:
     return df.select([F.coalesce(F.col(n), F.lit("")).alias(n) for n in names])
 
 
+def _all_rows(spark: SparkSession, path: str, schema: T.StructType, header: bool) -> DataFrame:
+    """Every row of the export; ``_damaged`` holds the line where its width is wrong."""
+    return (spark.read.options(**RAW_TEXT_OPTIONS)
+            .option("header", str(bool(header)).lower())
+            .schema(T.StructType([*schema.fields, T.StructField("_damaged", T.StringType())]))
+            .csv(path))
+
+
 def _whole_rows(spark: SparkSession, path: str, schema: T.StructType, header: bool,
                 on_error: str) -> DataFrame:
     """The export's rows that have exactly the declared columns."""
-    df = (spark.read.options(**RAW_TEXT_OPTIONS)
-          .option("header", str(bool(header)).lower())
-          .schema(T.StructType([*schema.fields, T.StructField("_damaged", T.StringType())]))
-          .csv(path))
-    return enforce(df, F.col("_damaged").isNull(), on_error, "row width", F.col("_damaged"))
+    return enforce(_all_rows(spark, path, schema, header), F.col("_damaged").isNull(), on_error,
+                   "row width", F.col("_damaged"))
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
@@ -77,3 +82,19 @@ def read_masked(spark: SparkSession, path: str, schema: T.StructType, mask: str,
     """
     wanted = mask_columns(schema, mask)
     return _restore_empty(_whole_rows(spark, path, schema, header, on_error), wanted)
+
+
+def split_by_width(spark: SparkSession, path: str, schema: T.StructType,
+                   header: bool = True) -> tuple[DataFrame, DataFrame]:
+    """An export's rows with the declared columns, and the lines set aside.
+
+    Lines set aside come as written, with their number of fields.  Every line
+    but the header is in exactly one of the two; blank lines hold no row.  The export is read once and
+    stored in the checkpoint folder, from which both are taken.
+    """
+    rows = _all_rows(spark, path, schema, header).checkpoint()
+    damaged = F.col("_damaged").isNotNull()
+    aside = rows.filter(damaged).select(
+        F.col("_damaged").alias("line"),
+        F.size(F.split("_damaged", ",", -1)).cast("int").alias("n_fields"))
+    return _restore_empty(rows.filter(~damaged), schema.fieldNames()), aside

@@ -244,6 +244,14 @@ def type_counts_job(spark: SparkSession, feed_path: str, sink: str, checkpoint:
     return [changelog_to(counts.event_type_counts(parsed), sink, checkpoint, trigger)]
 
 
+def provider_profile_job(spark: SparkSession, feed_path: str, sink: str, checkpoint: str,
+                         on_error: str = "fail", trigger: Mapping | None = None, **feed) -> list[StreamingQuery]:
+    """Running readings per event type and how many of them lack a provider,
+    from one pass over the feed."""
+    parsed = parsed_feed(spark, feed_path, on_error, lateness=None, **feed)
+    return [changelog_to(counts.provider_profile(parsed), sink, checkpoint, trigger)]
+
+
 def missing_provider_count_job(spark: SparkSession, feed_path: str, sink: str, checkpoint: str,
                                on_error: str = "fail",
                                trigger: Mapping | None = None, **feed) -> list[StreamingQuery]:

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelscope.operators.orders import route_status
-from parcelscope.schemas import FEED_SCHEMA, READING_FIELDS
+from parcelscope.plans.jobs import order_export_job
+from parcelscope.schemas import FEED_SCHEMA, ORDER_SCHEMA, READING_FIELDS
 from parcelscope.sources import read_delimited, read_masked
 from parcelscope.streaming import jobs
 from parcelscope.streaming.sinks import AVAILABLE_NOW, late_rows, latest_rows, run_until_done
@@ -41,6 +42,18 @@ def test_rows_of_another_width_fail_or_are_dropped(spark, tmp_path):
         read_masked(spark, str(file), schema, "1").collect()
 
 
+def test_an_order_export_is_loaded_with_its_damaged_rows_set_aside(spark, tmp_path):
+    whole, cut = ",".join("abcdefghijklmnop"), "x,y,\\N"
+    (tmp_path / "orders.csv").write_text("\n".join(
+        [",".join(ORDER_SCHEMA.fieldNames()), whole, cut, cut, "," * 15, whole + ","]) + "\n")
+    export, orders, aside = (str(tmp_path / n) for n in ("orders.csv", "orders", "aside"))
+    got = order_export_job(spark, export, orders, aside, "drop").collect()
+    assert sorted(map(tuple, got)) == [(whole + ",", 17), (cut, 3), (cut, 3)]
+    assert sorted(map(tuple, spark.read.parquet(orders).collect())) == [("",) * 16, tuple("abcdefghijklmnop")]
+    with pytest.raises(Exception, match="row width"):
+        order_export_job(spark, export, str(tmp_path / "o2"), str(tmp_path / "a2"))
+
+
 def test_a_damaged_changelog_is_not_an_empty_one(spark, tmp_path):
     assert latest_rows(spark, str(tmp_path / "none"), [], ["n"], "n long").collect() == []
     broken = tmp_path / "log" / "batch_id=0"

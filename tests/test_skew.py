@@ -67,6 +67,29 @@ def test_hot_shipment_windows_spread_over_aggregation_tasks(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
+def test_a_busy_flight_bucket_is_split_by_its_size(spark):
+    # Made-up summaries: 900 shipments report in one bucket of 20 s, 30 in another.
+    rows = [(f"S{i}", BASE + dt.timedelta(seconds=5 * (i % 3)), 50.0, 900.0) for i in range(900)]
+    rows += [(f"T{i}", BASE + dt.timedelta(minutes=5), 50.0, 900.0) for i in range(30)]
+    summary = spark.createDataFrame(rows, "shipment_number string, window_end timestamp, "
+                                          "avg_speed double, last_altitude double").checkpoint()
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": "16"}
+    old = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        plain = patterns.flight_pattern(summary)
+        split = patterns.flight_pattern(summary, pairs_per_task=10_000)
+        assert _spread(plain, 16)[1] > 0.9
+        n_parts, top_share = _spread(split, 16)
+        assert n_parts >= 12 and top_share < 0.25
+        assert plain.exceptAll(split).count() == split.exceptAll(plain).count() == 0
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+
+
 def test_hot_cell_spreads_when_places_are_not_broadcast(spark):
     from parcelscope.operators import locations
     from parcelscope.schemas import DOCUMENT_SCHEMA
