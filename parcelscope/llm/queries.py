@@ -6,13 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm import (decontamination, jaccard_join, licenses, mixing, quality,
-                             secrets_scan, token_files, tokens, toxicity, url_filter)
+from parcelscope.llm import (byte_bpe, decontamination, jaccard_join, lexical_search, licenses,
+                             mixing, quality, secrets_scan, token_files, tokens, toxicity, url_filter)
 from parcelscope.session import new_work_folder
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/")]
 VOCABULARY = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 ID_KIND = "<u2"  # its 49,408 ids fit into 16 bits
 END_ID = 2
 
@@ -102,3 +103,19 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, also with other numbers or names."""
     return decontamination.find_leaks(_table(spark, folder, "documents"),
                                       _table(spark, folder, "benchmark"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.top_documents(_table(spark, folder, "documents"),
+                                        _table(spark, folder, "benchmark"))
+
+
+def byte_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's byte-level tokens, and the text decoded from them, as
+    digests."""
+    ranks = byte_bpe.read_ranks(BYTE_RANKS)
+    coded = byte_bpe.byte_tokens(_table(spark, folder, "documents"), ranks)
+    return byte_bpe.byte_texts(coded, ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
