@@ -106,12 +106,16 @@ def mix_documents(docs: DataFrame, weights: tuple = WEIGHTS, slopes: tuple = SLO
 
 def arrange(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The rows of ``docs`` as the mix takes them: whole, as often as it begins
-    them, sorted by their places in training."""
+    them, sorted by their places in training.
+
+    Rows that agree in id, source and size count once in the mix's favour, so
+    give rows whose ids repeat an id of their own before mixing.
+    """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     taken, _ = bounded_broadcast(mix.where("copies > 0").select(
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"),
-        "positions").dropDuplicates(["_id", "_source", "_size"]))
+        F.col("positions").alias("_positions")).dropDuplicates(["_id", "_source", "_size"]))
     return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))
                       & F.col("source").eqNullSafe(F.col("_source")) & (size == F.col("_size")))
-            .select(*docs.columns, F.explode("positions").alias("_position"))
+            .select(*docs.columns, F.explode("_positions").alias("_position"))
             .orderBy("_position").drop("_position"))

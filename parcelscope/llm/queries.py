@@ -96,7 +96,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What the training mix takes of every document, in training order."""
     return mixing.mix_documents(_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "copies", "positions",
-    ).orderBy(F.try_element_at("positions", F.lit(1)))
+    ).orderBy(F.try_element_at("positions", F.lit(1)), "doc_id")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,6 +117,9 @@ def _depths(links: DataFrame) -> DataFrame:
 def rebuild_conversations(messages: DataFrame) -> DataFrame:
     """Messages without their quotes, each with its place in its thread.
 
+    Quoted lines go only where a message quotes an earlier one; elsewhere a
+    line that begins with ``>``, such as a prompt in code, is text like any other.
+
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``.  Returns
     ``conv_id``, ``turn``, ``role``, ``text``, ``parent`` (the turn replied
     to, null if none is quoted), ``thread`` (the turn that began the thread)
@@ -129,6 +132,7 @@ def rebuild_conversations(messages: DataFrame) -> DataFrame:
     threads = _depths(links).join(links, ["conv_id", "turn"])
     own = F.expr(f"array_join(filter(split(text, '\\n'), l -> NOT l RLIKE '^\\\\s*>'), '\\n')")
     return (messages.join(threads, ["conv_id", "turn"], "left")
-            .select("conv_id", "turn", "role", F.trim(own).alias("text"), "parent",
+            .select("conv_id", "turn", "role",
+                    F.trim(F.when(F.col("parent").isNotNull(), own).otherwise(F.col("text"))).alias("text"), "parent",
                     F.coalesce("root", "turn").alias("thread"),
                     F.coalesce("depth", F.lit(0)).alias("depth")))

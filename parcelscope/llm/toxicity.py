@@ -23,9 +23,8 @@ from parcelscope.llm.storage import map_texts
 WORD = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"[^.!?\n]+")
 STEM = 4  # letters of a longer word that count as a feature of their own
-# Labelled documents that the model is fitted to, and words it may use, at most.
+# Labelled documents that the model is fitted to, at most.
 SAMPLE = 12_000
-WORDS = 4_096
 TOXIC_FROM = 0.3
 
 
@@ -77,7 +76,7 @@ def _telling_features(sample: DataFrame) -> list[str]:
             .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
             .where(F.col("toxic") >= 4)
             .where(F.col("toxic") * (clean + 1) > 4 * (F.col("clean") + 1) * toxic)
-            .orderBy(F.desc("toxic"), "feature").limit(WORDS).select("feature").collect())
+            .orderBy(F.desc("toxic"), "feature").select("feature").collect())
     return [r.feature for r in rows]
 
 
