@@ -31,6 +31,23 @@ LETTERS_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-;=?@\\[-`{}~]*)"
 _WORKER: dict[int, "WordTokenizer"] = {}
 
 
+def distinct_words(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, where each occurs first, and which one each
+    entry is.
+
+    A hash table finds them, so that only the distinct ones are sorted.
+    """
+    table = pa.array(hashes).dictionary_encode()
+    which = table.indices.to_numpy()
+    found = table.dictionary.to_numpy()
+    # The table lists its hashes in the order in which they appear.
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1))
+    order = np.argsort(found)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return found[order], first[order], place[which]
+
+
 class WordTokenizer:
     """Encodes texts with a vocabulary whose tokens never cross white space."""
 
@@ -40,9 +57,15 @@ class WordTokenizer:
         # of one lower-case word no longer needs.
         spec = json.loads(vocabulary)
         steps = spec["pre_tokenizer"]
+        lines = {"type": "Split", "pattern": {"String": "\n"}, "behavior": "Removed", "invert": False}
+        last = steps["pretokenizers"][-1] if "pretokenizers" in steps else steps
         spec.update(normalizer=None, added_tokens=[],
-                    pre_tokenizer=steps["pretokenizers"][-1] if "pretokenizers" in steps else steps)
+                    pre_tokenizer={"type": "Sequence", "pretokenizers": [lines, last]})
         self.piece = Tokenizer.from_str(json.dumps(spec))
+        suffix = spec["model"].get("end_of_word_suffix") or None
+        self.closes = np.zeros(max(spec["model"]["vocab"].values()) + 1, bool)
+        self.closes[[i for token, i in spec["model"]["vocab"].items()
+                     if suffix and token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -61,6 +84,22 @@ class WordTokenizer:
             ends = list(accumulate(4 * len(code) for code in codes))
             yield from (ids[a:b] for a, b in zip([0, *ends], ends))
 
+    def _encoded_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        """The ids of pieces without line breaks, many in one call.
+
+        Each piece ends with the only token of it that closes a word.
+        """
+        for at in range(0, len(pieces), 10_000):
+            some = pieces[at:at + 10_000]
+            ids = np.array(self.piece.encode_batch_fast(["\n".join(some)], add_special_tokens=False)[0].ids,
+                           np.uint32)
+            ends = 4 * (np.flatnonzero(self.closes[ids]) + 1)
+            if len(ends) == len(some):
+                data, ends = ids.astype("<u4").tobytes(), ends.tolist()
+                yield from (data[a:b] for a, b in zip([0, *ends], ends))
+            else:
+                yield from self._encoded(self.piece, some)
+
     def _codes(self, words: list[str]) -> list[bytes]:
         """The ids of new words, sharing work between words with equal parts."""
         if len(self.parts) > PARTS:
@@ -68,7 +107,7 @@ class WordTokenizer:
         split = [LETTERS_MARKS.fullmatch(word) for word in words]
         pairs = [(m[1].lower(), m[2]) if m else None for m in split]
         new = list(set(chain.from_iterable(filter(None, pairs))).difference(self.parts))
-        self.parts.update(zip(new, self._encoded(self.piece, new)))
+        self.parts.update(zip(new, self._encoded_pieces(new)))
         others = self._encoded(self.whole, [word for word, pair in zip(words, pairs) if not pair])
         return [self.parts[pair[0]] + self.parts[pair[1]] if pair else next(others)
                 for pair in pairs]
@@ -92,7 +131,7 @@ class WordTokenizer:
             if not len(hashes):
                 yield from [b""] * (len(offsets) - 1)
                 continue
-            distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+            distinct, first, which = distinct_words(hashes)
             new = ~within(distinct, self.words)
             if new.any():
                 start = places[first[new]]
