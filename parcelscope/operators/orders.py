@@ -53,6 +53,26 @@ def order_tracking(orders: DataFrame, readings: DataFrame) -> DataFrame:
             .select("id", "shipment_number", "status", "last_contact", "_place.*"))
 
 
+def route_freight_work(orders: DataFrame, travelled: DataFrame) -> DataFrame:
+    """Tonne-kilometres per route, from the newest row of every order.
+
+    ``travelled`` has shipment_number, n_positions and km.  An order counts as
+    measured if its weight is known and its shipment reported at least two
+    positions.  Orders that share a shipment each count its full distance.
+    """
+    created = F.when(F.col("timestamp_created") == MISSING, "").otherwise(F.col("timestamp_created"))
+    newest = F.max(F.struct(created.alias("created"), "status", "shipment_number", "route_id",
+                            "weight_value", "weight_unit")).alias("row")
+    value, unit = to_number("weight_value"), F.lower(F.trim(F.regexp_replace("weight_unit", "\\s", " ")))
+    kg = F.when((value >= 0) & (value < float("inf")), value) * F.element_at(
+        F.create_map(*[F.lit(x) for pair in KG_PER_UNIT.items() for x in pair]), unit)
+    work = F.when(F.col("n_positions") >= 2, kg / 1000 * F.col("km"))
+    return (orders.groupBy("id").agg(newest).select("row.*").join(travelled, "shipment_number", "left")
+            .groupBy("route_id")
+            .agg(F.count(F.lit(1)).alias("n_orders"), F.count(work).alias("n_measured"),
+                 F.coalesce(F.sum(work), F.lit(0.0)).alias("tonne_km")))
+
+
 def weight_kg(orders: DataFrame) -> F.Column:
     """An order's weight in kilograms, or null when value or unit is unusable."""
     factor = None

@@ -32,17 +32,22 @@ def _blocks_before(key: str) -> Window:
             .rowsBetween(Window.unboundedPreceding, -1))
 
 
-def last_known(rows: DataFrame, key: str, value: str, width: str = BLOCK) -> DataFrame:
-    """Replace ``value`` by the last one that is not null, at or before each
-    row of its key; null until there is one."""
-    blocked = _blocked(rows, width)
-    last = F.max_by(value, F.when(F.col(value).isNotNull(), order_key("ts", "seq")))
-    carried = (blocked.groupBy(key, "_block").agg(last.alias("_last"))
-               .select(key, "_block", F.last("_last", True).over(_blocks_before(key)).alias("_carried")))
-    here = F.last(value, True).over(_inside(key).rowsBetween(Window.unboundedPreceding, 0))
-    return (blocked.withColumn("_here", here).join(carried, [key, "_block"])
-            .withColumn(value, F.coalesce("_here", "_carried"))
-            .drop("_block", "_here", "_carried"))
+def last_known(rows: DataFrame, key: str, *values: str, earlier: bool = False,
+               width: str = BLOCK) -> DataFrame:
+    """Replace each of the ``values`` by its last one that is not null, at or
+    before each row of its key; null until there is one.
+
+    With ``earlier`` a row's own value does not count, only those before it.
+    """
+    blocked, order = _blocked(rows, width), order_key("ts", "seq")
+    lasts = [F.max_by(v, F.when(F.col(v).isNotNull(), order)).alias(f"_{v}") for v in values]
+    carried = blocked.groupBy(key, "_block").agg(*lasts).select(
+        key, "_block", *[F.last(f"_{v}", True).over(_blocks_before(key)).alias(f"_{v}") for v in values])
+    until = _inside(key).rowsBetween(Window.unboundedPreceding, -1 if earlier else 0)
+    return (blocked.withColumns({v: F.last(v, True).over(until) for v in values})
+            .join(carried, [key, "_block"])
+            .withColumns({v: F.coalesce(v, f"_{v}") for v in values})
+            .drop("_block", *[f"_{v}" for v in values]))
 
 
 def number_runs(rows: DataFrame, key: str, value: Column, name: str, width: str = BLOCK) -> DataFrame:

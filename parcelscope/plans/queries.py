@@ -338,3 +338,20 @@ def order_tracking(spark: SparkSession, folder: str) -> DataFrame:
     """Where every order stands: status, last contact and last position."""
     return orders.order_tracking(read_table(spark, folder, "shipment_orders"),
                                  readings.first_deliveries(_telemetry(spark, folder)))
+
+
+def shipment_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shipment's last known sensor values, minute by minute."""
+    return routes.shipment_timeline(readings.first_deliveries(_telemetry(spark, folder)))
+
+
+def shipment_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of shipments that were in one place at one time."""
+    return routes.shipment_encounters(routes.positions(_telemetry(spark, folder), DROP))
+
+
+def route_freight_work(spark: SparkSession, folder: str) -> DataFrame:
+    """Tonne-kilometres per route, from order weights and distances travelled."""
+    return orders.route_freight_work(
+        read_table(spark, folder, "shipment_orders"),
+        routes.travelled_km(readings.first_deliveries(_telemetry(spark, folder))))

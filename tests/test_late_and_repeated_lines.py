@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelscope.operators import alerts, lines, patterns, readings, windows
-from parcelscope.plans import repair
+from parcelscope.plans import history, repair
 from parcelscope.session import new_work_folder
 from parcelscope.sources import commits
 from parcelscope.streaming import intake
@@ -130,3 +130,18 @@ def test_repair_equals_a_full_recomputation(spark):
         assert repair.repair(spark, again, tables).count() == 0
     assert repair.current_alerts(spark, tables).count() == len(got)
     assert repair.current_speeds(spark, tables).filter(F.col("max_speed").isNull()).count() == 0
+
+
+def test_order_history_does_not_depend_on_the_exports(spark):
+    # Invented orders: a later version, two rows of one version, a missing time.
+    rows = [("1", "S1", "CREATED", "2026-03-01 08:00:00"), ("1", "S1", "DELIVERED", "2026-03-02 08:00:00"),
+            ("1", "S2", "CREATED", "2026-03-01 08:00:00"), ("2", "S3", "LOST", "\\N"), ("2", "S3", "LOST", "")]
+    orders = spark.createDataFrame(rows, "id string, shipment_number string, status string, timestamp_created string")
+    want = [("1", "S1", "DELIVERED", "2026-03-02 08:00:00", None),
+            ("1", "S2", "CREATED", "2026-03-01 08:00:00", "2026-03-02 08:00:00"), ("2", "S3", "LOST", "", None)]
+    for exports in ([orders], [orders.filter("status <> 'CREATED'"), orders.filter("status = 'CREATED'")]):
+        store = new_work_folder(spark, "test-history")
+        for export in exports:
+            assert history.merge_orders(spark, export, store) > 0
+            assert history.merge_orders(spark, export, store) == 0
+        assert sorted(map(tuple, history.order_history(spark, store).collect())) == want
