@@ -21,8 +21,10 @@ from parcelscope.llm.storage import map_texts
 
 # Words, and parts of words, that a worker remembers before it starts anew,
 # which bounds its memory.
-WORDS = 1_600_000
+WORDS = 1_000_000
 PARTS = 120_000
+# New words that are encoded together.
+STEP = 10_000
 # A word of Latin letters and the ASCII marks after it never share a token
 # with each other.  Apostrophes (contractions) and other scripts are left to
 # the tokenizer as they are.
@@ -71,7 +73,7 @@ class WordTokenizer:
     def _forget(self) -> None:
         # Known words by sorted hash, each with its place among the ids.
         self.words = np.empty(0, np.uint64)
-        self.starts, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.starts, self.sizes = np.empty(0, np.int32), np.empty(0, np.int32)
         self.ids = np.empty(0, np.uint32)
         self.parts = {"": b""}
 
@@ -89,8 +91,8 @@ class WordTokenizer:
 
         Each piece ends with the only token of it that closes a word.
         """
-        for at in range(0, len(pieces), 10_000):
-            some = pieces[at:at + 10_000]
+        for at in range(0, len(pieces), STEP):
+            some = pieces[at:at + STEP]
             ids = np.array(self.piece.encode_batch_fast(["\n".join(some)], add_special_tokens=False)[0].ids,
                            np.uint32)
             ends = 4 * (np.flatnonzero(self.closes[ids]) + 1)
@@ -114,8 +116,9 @@ class WordTokenizer:
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Remember new words, given with their sorted hashes."""
-        codes = self._codes(words)
-        sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
+        # A few at a time, as words take much more memory than their ids.
+        codes = [code for at in range(0, len(words), STEP) for code in self._codes(words[at:at + STEP])]
+        sizes = np.fromiter(map(len, codes), np.int32, len(codes)) // 4
         starts = len(self.ids) + np.cumsum(sizes) - sizes
         self.ids = np.append(self.ids, np.frombuffer(b"".join(codes), "<u4"))
         at = np.searchsorted(self.words, hashes)
