@@ -47,18 +47,19 @@ def created_day() -> Column:
     return F.when(known, F.date_format(F.timestamp_millis(millis), "yyyy-MM-dd")).otherwise("unknown")
 
 
-def _batch_step(batch: DataFrame, batch_id: int) -> str:
+def batch_step(batch: DataFrame, batch_id: int) -> str:
     """A name for this batch of this query that outlives restarts."""
     query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     return f"{query}-{batch_id}"
 
 
-def _each_batch(feed: DataFrame, checkpoint: str, trigger: Mapping | None, write) -> StreamingQuery:
+def each_batch(feed: DataFrame, checkpoint: str, trigger: Mapping | None, write) -> StreamingQuery:
     return (feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or CHECKPOINT_INTERVAL)).start())
 
 
-def _store_batch(lines: DataFrame, batch_id: int, store: str) -> None:
+def store_batch(lines: DataFrame, batch_id: int, store: str) -> None:
+    """Store the batch's new readings and malformed lines, as one step."""
     spark = lines.sparkSession
     parsed = parse_lines(lines, "drop").withColumns(
         {"reading_key": reading_key(), "created_day": created_day()})
@@ -74,7 +75,7 @@ def _store_batch(lines: DataFrame, batch_id: int, store: str) -> None:
                  .select("reading_key", F.struct("arrival_ts", "seq").alias("_known")))
         seen = firsts.join(known, "reading_key", "left")
         before = F.struct("arrival_ts", "seq") < F.col("_known")
-        commit(spark, store, _batch_step(lines, batch_id), {
+        commit(spark, store, batch_step(lines, batch_id), {
             READINGS: seen.filter("_known IS NULL").drop("_known"),
             EARLIER: seen.filter(before).select("reading_key", "seq", "arrival_ts"),
             MALFORMED: short_lines(lines),
@@ -94,22 +95,28 @@ def intake_job(spark: SparkSession, feed_path: str, store: str, checkpoint: str,
     repeats nothing.  Run one intake per store.
     """
     feed = read_feed(spark, feed_path, max_files_per_trigger=max_files_per_trigger)
-    return [_each_batch(feed, checkpoint, trigger,
-                        lambda lines, batch_id: _store_batch(lines, batch_id, store))]
+    return [each_batch(feed, checkpoint, trigger,
+                        lambda lines, batch_id: store_batch(lines, batch_id, store))]
 
 
-def stored_readings(spark: SparkSession, store: str) -> DataFrame:
+def stored_readings(spark: SparkSession, store: str, since: Column | None = None) -> DataFrame:
     """Every distinct reading, with the arrival of its first delivery.
 
     Files may land out of order, so an earlier delivery can follow a later
     one.  The reading is then not stored again; only its arrival is noted.
+    With ``since`` only readings that first arrived then or later are returned,
+    and files that hold none are skipped.
     """
     earlier = (read_committed(spark, store, EARLIER, EARLIER_SCHEMA).groupBy("reading_key")
                .agg(F.min(F.struct("arrival_ts", "seq")).alias("_first")))
-    rows = read_committed(spark, store, READINGS, STORED_SCHEMA).join(earlier, "reading_key", "left")
-    return rows.select(F.coalesce("_first.seq", "seq").alias("seq"),
-                       F.coalesce("_first.arrival_ts", "arrival_ts").alias("arrival_ts"),
-                       *READING_FIELDS)
+    stored = read_committed(spark, store, READINGS, STORED_SCHEMA)
+    if since is not None:
+        # A reading first arrived when its stored delivery did, or before.
+        stored = stored.filter(F.col("arrival_ts") >= since)
+    rows = stored.join(earlier, "reading_key", "left").select(
+        F.coalesce("_first.seq", "seq").alias("seq"),
+        F.coalesce("_first.arrival_ts", "arrival_ts").alias("arrival_ts"), *READING_FIELDS)
+    return rows if since is None else rows.filter(F.col("arrival_ts") >= since)
 
 
 def malformed_lines(spark: SparkSession, store: str) -> DataFrame:
@@ -128,10 +135,10 @@ def append_readings_job(spark: SparkSession, feed_path: str, store: str, checkpo
     """Append every parsed line, repeats included, to a table whose small
     files :func:`merge_appended_readings` merges while this job runs."""
     def write(lines: DataFrame, batch_id: int) -> None:
-        commit(spark, store, _batch_step(lines, batch_id), {READINGS: parse_lines(lines, "drop")})
+        commit(spark, store, batch_step(lines, batch_id), {READINGS: parse_lines(lines, "drop")})
 
     feed = read_feed(spark, feed_path, max_files_per_trigger=max_files_per_trigger)
-    return [_each_batch(feed, checkpoint, trigger, write)]
+    return [each_batch(feed, checkpoint, trigger, write)]
 
 
 def appended_readings(spark: SparkSession, store: str) -> DataFrame:
