@@ -16,6 +16,8 @@ looks only for links between documents that are not connected yet.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ FREQUENT = 3
 # How many frequent shingles the global order tells apart; the rest count as
 # rare.  This bounds what is broadcast and only affects speed, never links.
 ORDERED = 1 << 17
+# Pairs of one document that a task compares before its set is copied to others.
+PAIRS = 1000
 # Shingles of each set that are compared with a typical document first.
 SEEDS = 4
 # Parts of the shingle space whose sizes the suffix filter compares.
@@ -70,12 +74,25 @@ def frequent_shingles(docs: DataFrame, text: str, width: int) -> tuple[np.ndarra
                     held, seen, size = [], set(), 0
         yield report()
 
-    top = (docs.select(text).transform(map_texts, count, "shingle long, n long")
-           .groupBy("shingle").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "shingle").limit(ORDERED).toArrow())
+    counts = stored(docs.select(text).transform(map_texts, count, "shingle long, n long")
+                    .groupBy("shingle").agg(F.sum("n").alias("n")), "shingle-counts")
+    # How many shingles there are of each order of frequency tells which to
+    # take, so no task and not the driver sees more than those.
+    order = F.floor(F.log2("n") * 8)
+    room, whole, part = ORDERED, [], []
+    for r in counts.groupBy(order.alias("order")).count().orderBy(F.desc("order")).collect():
+        if r["count"] > room:
+            part = [(order == r.order) & (F.pmod(F.xxhash64("shingle"), F.lit(1 << 20)) * r["count"]
+                                          < F.lit(room << 20))]
+            break
+        whole, room = [order >= r.order], room - r["count"]
+    top = counts.where(reduce(or_, whole + part, F.lit(False))).toArrow()
     values = np.array(top["shingle"], np.int64).view(np.uint64)
-    at = np.argsort(values)
-    return values[at], (len(values) - at).astype(np.int32)
+    times = np.array(top["n"], np.int64)
+    at, by_frequency = np.argsort(values), np.lexsort((values, -times))
+    rank = np.empty(len(values), np.int32)
+    rank[by_frequency] = np.arange(len(values), 0, -1)
+    return values[at], rank[at]
 
 
 def outlines(docs: DataFrame, key: str, text: str, width: int, common: np.ndarray) -> DataFrame:
@@ -161,16 +178,23 @@ def _suffix_filter(pairs: DataFrame, outline: DataFrame, percent: int) -> DataFr
 
 def _verified(pairs: DataFrame, docs: DataFrame, text: str, width: int,
               percent: int) -> DataFrame:
-    """The pairs whose whole sets reach the threshold."""
-    wanted, _ = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    """The pairs whose whole sets reach the threshold.
+
+    A typical document is in very many pairs.  Its set is copied, so that
+    these pairs spread over several tasks.
+    """
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id")
+                    .agg(F.expr(f"count(*) div {PAIRS}").alias("copies")), "paired")
+    often, _ = bounded_broadcast(wanted.where("copies > 0"))
+    wanted, _ = bounded_broadcast(wanted)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a in range(0, len(batch), 1000):
                 part = batch.slice(a, 1000)
-                found = [x.tobytes() for x in shingle_sets(part.column(1), width)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())],
-                                                 ["id", "found"])
+                found = [x.tobytes() for x in shingle_sets(part.column(2), width)]
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1),
+                                                  pa.array(found, pa.binary())], ["id", "copies", "found"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,8 +207,15 @@ def _verified(pairs: DataFrame, docs: DataFrame, text: str, width: int,
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(linked),
                                               batch.column(1).filter(linked)], ["a", "b"])
 
-    sets = docs.join(wanted, "id").select("id", text).transform(map_texts, collect, "id long, found binary")
-    return (pairs.join(sets.toDF("b", "y"), "b").join(sets.toDF("a", "x"), "a")
+    sets = (docs.join(wanted, "id").select("id", "copies", text)
+            .transform(map_texts, collect, "id long, copies long, found binary")
+            .select("id", F.explode(F.sequence(F.lit(0).cast("long"), "copies")).alias("copy"), "found"))
+    for side in ("a", "b"):
+        pairs = (pairs.join(often.toDF(side, "copies"), side, "left")
+                 .withColumn(f"{side}_copy", F.pmod(F.xxhash64("a", "b"), F.coalesce("copies", F.lit(0)) + 1))
+                 .drop("copies"))
+    return (pairs.join(sets.toDF("b", "b_copy", "y"), ["b", "b_copy"])
+            .join(sets.toDF("a", "a_copy", "x"), ["a", "a_copy"])
             .select("a", "b", "x", "y").transform(map_texts, compare, "a long, b long").distinct())
 
 

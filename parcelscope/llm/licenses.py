@@ -3,8 +3,8 @@
 A logistic regression over word n-grams names the licence family of each
 paragraph.  It is trained on altered copies of known notices and on ordinary
 paragraphs of the corpus, which teach it the class "unknown".  A prediction
-stands only if the paragraph shares enough n-grams with a notice of that
-family.
+stands only if the paragraph names that family and shares enough n-grams with
+one of its notices.
 
 A paragraph is a line or a run of lines, as notices are often wrapped.  Texts
 that cannot hold a notice are dropped first, inside their rows; only the few
@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.llm.license_templates import NOTICES
+from parcelscope.llm.license_templates import NAMES, NOTICES
 from parcelscope.llm.storage import computed_once, stored
 
 # Altered copies of each notice, and corpus documents whose paragraphs serve
@@ -37,6 +37,9 @@ LINE = 3
 # Divisors tried to calibrate the scores on examples left out of the fit.
 TEMPERATURES = (0.5, 0.75, 1.0, 1.5, 2.0, 3.0, 4.0)
 
+# Lines of a long text that are cut into runs together.
+BLOCK = 1000
+
 
 @dataclass
 class LicenseModel:
@@ -62,6 +65,16 @@ def _with_grams(docs: DataFrame) -> DataFrame:
         "slice(hashes, 2, greatest(size(hashes) - 1, 0)), (v, w) -> xxhash64(v, w)))")).drop("hashes")
 
 
+def _names_family() -> Column:
+    """Whether ``words`` hold one of the names of ``family``."""
+    text = F.concat(F.lit(" "), F.concat_ws(" ", "words"), F.lit(" "))
+    named = F.lit(False)
+    for family, names in NAMES.items():
+        held = [text.contains(f" {name} ") for name in names]
+        named = F.when(F.col("family") == family, F.exists(F.array(*held), lambda h: h)).otherwise(named)
+    return named
+
+
 def _longs(values: Iterable[int]) -> str:
     """An SQL array of whole numbers (the smallest one has no literal)."""
     return "array(" + ", ".join(f"cast('{v}' as long)" for v in values) + ")"
@@ -85,10 +98,12 @@ def fit_licenses(docs: DataFrame) -> LicenseModel:
     notices = [(r.family, sorted(set(r.grams))) for r in _with_grams(known).collect()]
     grams = sorted({g for _, of in notices for g in of})
 
-    # Each copy but the first lacks about one word in eight.
-    altered = known.select("label", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).alias("copy"),
-                           "words").select("label", F.expr(
-        "filter(words, (w, i) -> copy = 0 OR pmod(xxhash64(copy, i, w), 8) > 0)").alias("words"))
+    # Each copy but the first lacks about one word in eight.  Those that lost
+    # the family's name are no examples of it.
+    altered = (known.select("family", "label", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).alias("copy"),
+                            "words").withColumn("words", F.expr(
+        "filter(words, (w, i) -> copy = 0 OR pmod(xxhash64(copy, i, w), 8) > 0)"))
+               .where(_names_family()).select("label", "words"))
     sample = (docs.where("text IS NOT NULL").select("doc_id", "text")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(OTHERS))
     others = (sample.select(F.explode(F.split("text", "\n")).alias("line"))
@@ -129,15 +144,19 @@ def _runs(docs: DataFrame, longest: int) -> DataFrame:
     ``words``: ``row``, ``doc_id``, ``paragraph`` (the first line's number) and
     ``lines``.  A line without words ends a run, and so do ``longest`` words
     between its first and last line."""
-    split = computed_once(docs, "each", F.transform(F.split("text", "\n"), _words)).drop("text")
+    lines = computed_once(docs, "lines", F.transform(F.split("text", "\n"), _words)).drop("text")
+    # A long text goes on in blocks, each with the lines that its last run may need.
+    split = (lines.select("row", "doc_id", F.posexplode(F.expr(
+        f"transform(sequence(1, size(lines), {BLOCK}), s -> slice(lines, s, {BLOCK + longest + 1}))"))
+        .alias("block", "each")))
     split = computed_once(split, "sizes", F.expr("transform(each, l -> size(l))"))
-    from_line = F.expr(f"""transform(each, (l, i) -> slice(each, i + 1, aggregate(
+    from_line = F.expr(f"""transform(slice(each, 1, {BLOCK}), (l, i) -> slice(each, i + 1, aggregate(
         slice(sizes, i + 2, {longest + 1}), struct(1 AS n, 0 AS inner, sizes[i] > 0 AS more),
         (a, x) -> CASE WHEN a.more AND x > 0 AND a.inner < {longest}
                        THEN struct(a.n + 1 AS n, a.inner + x AS inner, true AS more)
                        ELSE struct(a.n AS n, a.inner AS inner, false AS more) END, a -> a.n)))""")
-    return (split.select("row", "doc_id", F.posexplode(from_line).alias("paragraph", "each"))
-            .where("size(each[0]) > 0")
+    return (split.select("row", "doc_id", "block", F.posexplode(from_line).alias("line", "each"))
+            .where("size(each[0]) > 0").withColumn("paragraph", F.expr(f"block * {BLOCK} + line"))
             .select("row", "doc_id", "paragraph", "each", F.expr("explode(sequence(1, size(each))) AS lines"))
             .select("row", "doc_id", "paragraph", "lines", F.expr("flatten(slice(each, 1, lines)) AS words")))
 
@@ -188,7 +207,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
              .withColumn("probability", F.expr("best / aggregate(powers, 0D, (a, x) -> a + x)"))
              .withColumn("family", F.element_at(families, F.array_position("powers", F.col("best"))
                                                 .cast("int")))
-             .where((F.col("family") != "unknown") & (F.col("probability") >= SURE)))
+             .where((F.col("family") != "unknown") & (F.col("probability") >= SURE))
+             .where(_names_family()))
     # Of each notice of the family: n-grams that agree, and their share.
     agree = F.array(*[F.when(F.col("family") == family, F.struct(
         F.size(F.expr(f"array_intersect(found, {_longs(of)})")).alias("n"), F.lit(len(of)).alias("of")))

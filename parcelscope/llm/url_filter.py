@@ -16,11 +16,20 @@ from parcelscope.llm.storage import stored
 from parcelscope.operators.sizing import bounded_broadcast
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# A host's last label, or two where domains are registered under the second,
-# as in example.co.uk; and the same with the label before it.
-SUFFIX = "(?:(?:ac|co|com|edu|gov|net|org)\\.[a-z]{2}|[^.]*)$"
+# Labels under which a country's domains are registered, as in example.co.uk.
+SECOND_LABELS = ("ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "govt", "ltd", "mil", "ne", "net",
+                 "nom", "or", "org", "plc", "sch")
+# Services that give each of their users a name of their own.
+SHARED_DOMAINS = ("blogspot.com", "github.io", "gitlab.io", "netlify.app", "substack.com", "tumblr.com",
+                  "wordpress.com")
+# A host's suffix: one of these, or its last label; and the same with the
+# label before it.
+SUFFIX = (f"(?:(?:{'|'.join(SECOND_LABELS)})\\.[a-z]{{2}}"
+          f"|{'|'.join(SHARED_DOMAINS).replace('.', chr(92) + '.')}|[^.]*)$")
 DOMAIN = "(?:[^.]+\\.)?" + SUFFIX
 LABEL_START = "(?<![^.])"
+# Numeric addresses are no names: they have no domain in common.
+ADDRESS = "^(?:[0-9]+(?:\\.[0-9]+){3}|\\[.*\\])$"
 # A host passes if its share of good pages lies above this with a certainty of
 # about 95 % (this many standard deviations below the mean).
 GOOD_SHARE = 0.5
@@ -36,6 +45,12 @@ def with_host_and_path(pages: DataFrame, url: str = "url") -> DataFrame:
             .withColumn("host", F.translate(host, UPPER, LOWER)))
 
 
+def site() -> Column:
+    """What the reputation of ``host`` is kept for: the host without user name
+    and port."""
+    return F.regexp_replace("host", "^.*@|:[0-9]*$", "")
+
+
 def written_rule(rules: list[tuple[str, str]]) -> Column:
     """The longest of the ``(verdict, rule)`` that fits ``host`` and ``path``.
 
@@ -83,8 +98,11 @@ def host_reputation(pages: DataFrame) -> DataFrame:
     hosts = stored(
         pages.groupBy("host").agg(F.count("good").alias("n"),
                                   F.coalesce(F.sum("good"), F.lit(0)).cast("double").alias("good"))
-        .withColumn("suffix", F.regexp_extract("host", LABEL_START + SUFFIX, 0))
-        .withColumn("domain", F.regexp_extract("host", LABEL_START + DOMAIN, 0)), "hosts")
+        .withColumn("numeric", F.col("host").rlike(ADDRESS))
+        .withColumn("suffix", F.when(F.col("numeric"), "").otherwise(
+            F.regexp_extract("host", LABEL_START + SUFFIX, 0)))
+        .withColumn("domain", F.when(F.col("numeric"), F.col("host")).otherwise(
+            F.regexp_extract("host", LABEL_START + DOMAIN, 0))), "hosts")
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     total, good = suffixes.agg(F.sum("n"), F.sum("good")).first()
@@ -115,10 +133,11 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, str
     """
     good = (outcomes.where("page_id IS NOT NULL").groupBy("page_id")
             .agg(F.min("good").alias("good")))
-    pages = with_host_and_path(pages.select("page_id", "url"))
-    labelled = pages.select("page_id", "host").join(good, "page_id", "left")
+    pages = with_host_and_path(pages.select("page_id", "url")).withColumn("site", site())
+    labelled = pages.select("page_id", F.col("site").alias("host")).join(good, "page_id", "left")
     hosts, _ = bounded_broadcast(stored(host_reputation(labelled), "reputation"))
-    return (pages.withColumn("written", written_rule(rules)).join(hosts, "host", "left")
+    return (pages.withColumn("written", written_rule(rules))
+            .join(hosts.withColumnRenamed("host", "site"), "site", "left")
             .select("page_id", "host", "path", F.col("written.rule").alias("rule"),
                     F.coalesce("written.verdict", F.when(F.col("bound") >= good_share, "allow")
                                .otherwise("block")).alias("verdict"), "mean", "bound"))

@@ -326,7 +326,7 @@ in the Software without restriction, including without limitation the rights""",
     rows.append((60, "Released under the MIT License.\nLicensed under CC BY 4.0.", "a"))
     got = sorted((r.doc_id, r.paragraph, r.family)
                  for r in licenses.find_licenses(documents(spark, rows)).collect())
-    assert got == [(50 + k, 2, family) for k, family in enumerate(headers)] + [(60, 0, "mit"), (60, 1, "cc")]
+    assert got == [(50 + k, 2, family) for k, family in enumerate(headers)] + [(60, 0, "mit"), (60, 1, "cc-by")]
 
 
 @pytest.mark.parametrize("apply", [
