@@ -90,6 +90,24 @@ def test_a_busy_flight_bucket_is_split_by_its_size(spark):
             spark.conf.set(k, v)
 
 
+def test_a_busy_flight_bucket_copies_few_events(spark):
+    # Made-up summaries: 2,000 shipments whose windows end together.
+    rows = [(f"S{i}", BASE, 50.0, 900.0) for i in range(2000)]
+    summary = spark.createDataFrame(rows, "shipment_number string, window_end timestamp, "
+                                          "avg_speed double, last_altitude double").checkpoint()
+    ends = summary.select("shipment_number", "window_end")
+    first = ends.withColumn("_a_bucket", F.lit(1))
+    second = ends.withColumn("_b_bucket", F.lit(1))
+    order = F.struct("window_end", "shipment_number")
+    a, b = patterns._measured_split(first, second, order, order, pairs_per_task=10_000)
+    # 4,000,000 comparisons in groups of 100 by 100: each event meets 20 groups.
+    assert a.count() == b.count() == 2000 * 20
+    met = a.join(b, (F.col("_a_row") == F.col("_b_row")) & (F.col("_a_column") == F.col("_b_column")))
+    assert met.count() == 2000 * 2000
+    pairs = patterns.flight_pattern(summary, pairs_per_task=10_000)
+    assert pairs.count() == pairs.distinct().count() == 2000 * 1999 // 2
+
+
 def test_hot_cell_spreads_when_places_are_not_broadcast(spark):
     from parcelscope.operators import locations
     from parcelscope.schemas import DOCUMENT_SCHEMA
