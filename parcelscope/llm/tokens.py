@@ -8,6 +8,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate, chain
+from operator import add
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +29,8 @@ STEP = 10_000
 # A word of Latin letters and the ASCII marks after it never share a token
 # with each other.  Apostrophes (contractions) and other scripts are left to
 # the tokenizer as they are.
-LETTERS_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-;=?@\\[-`{}~]*)")
+# Matches every line, with empty groups where a line is another kind of word.
+LETTERS_MARKS = re.compile("^(?:([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-;=?@\\[-`{}~]*)|[^\n]*)$", re.MULTILINE)
 
 _WORKER: dict[int, "WordTokenizer"] = {}
 
@@ -98,7 +100,7 @@ class WordTokenizer:
             ends = 4 * (np.flatnonzero(self.closes[ids]) + 1)
             if len(ends) == len(some):
                 data, ends = ids.astype("<u4").tobytes(), ends.tolist()
-                yield from (data[a:b] for a, b in zip([0, *ends], ends))
+                yield from map(data.__getitem__, map(slice, [0, *ends], ends))
             else:
                 yield from self._encoded(self.piece, some)
 
@@ -106,13 +108,17 @@ class WordTokenizer:
         """The ids of new words, sharing work between words with equal parts."""
         if len(self.parts) > PARTS:
             self.parts = {"": b""}
-        split = [LETTERS_MARKS.fullmatch(word) for word in words]
-        pairs = [(m[1].lower(), m[2]) if m else None for m in split]
-        new = list(set(chain.from_iterable(filter(None, pairs))).difference(self.parts))
+        # Words hold no line breaks, so that one call can treat many of them.
+        letters, marks = zip(*LETTERS_MARKS.findall("\n".join(words)))
+        letters = "\n".join(letters).lower().split("\n")
+        new = list({*letters, *marks}.difference(self.parts))
         self.parts.update(zip(new, self._encoded_pieces(new)))
-        others = self._encoded(self.whole, [word for word, pair in zip(words, pairs) if not pair])
-        return [self.parts[pair[0]] + self.parts[pair[1]] if pair else next(others)
-                for pair in pairs]
+        known = self.parts.__getitem__
+        codes = list(map(add, map(known, letters), map(known, marks)))
+        others = [i for i, part in enumerate(letters) if not part]
+        for i, code in zip(others, self._encoded(self.whole, [words[i] for i in others])):
+            codes[i] = code
+        return codes
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Remember new words, given with their sorted hashes."""
@@ -143,8 +149,8 @@ class WordTokenizer:
                 breaks = np.flatnonzero(breaks)
                 ends = breaks[np.searchsorted(breaks, start, "right")]
                 whole = data.tobytes()
-                self._learn(distinct[new], [whole[a:b].decode("utf-8", "replace")
-                                            for a, b in zip(start.tolist(), ends.tolist())])
+                lines = b"\n".join(map(whole.__getitem__, map(slice, start.tolist(), ends.tolist())))
+                self._learn(distinct[new], lines.decode("utf-8", "replace").split("\n"))
             known = np.searchsorted(self.words, distinct)[which]
             sizes = self.sizes[known]
             ends = np.cumsum(sizes)

@@ -338,3 +338,21 @@ in the Software without restriction, including without limitation the rights""",
 ])
 def test_empty_tables_give_empty_results(spark, apply):
     assert apply(documents(spark, [])).count() == 0
+
+
+def test_new_words_are_encoded_in_bulk_like_one_by_one():
+    from tokenizers import Tokenizer
+
+    from parcelscope.llm import tokens
+
+    # Made-up words: marks, contractions, other scripts, and characters that
+    # break lines or change when lower-cased.
+    words = ["Word", "word,", "WORD!)", "don't", "Ärger...", "\u212aelvin", "\u0130stanbul", "a\u2028b",
+             "x\x85y", "n\x1cm", "...", "\u6f22\u5b57", "3.14", "Été;", "a1b2", "<|x|>"]
+    vocabulary = tokens.read_vocabulary("word_bpe_49k.json")
+    whole = Tokenizer.from_str(vocabulary)
+    codes = tokens.WordTokenizer(vocabulary)._codes(words)
+    assert [np.frombuffer(code, "<u4").tolist() for code in codes] == [
+        whole.encode(word, add_special_tokens=False).ids for word in words]
+    # One search finds the parts of all words, not one search per word.
+    assert len(tokens.LETTERS_MARKS.findall("\n".join(words))) == len(words)
